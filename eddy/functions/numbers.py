@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Characters the JVM's String.trim removes: every code point up to and including the space.
 _EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+$"
@@ -116,7 +117,7 @@ def _shortest_text(v: float) -> str:
     return f"{prefix}{text[0]}.{text[1:] or '0'}E{lead}"
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _double_text_batch(values: pd.Series) -> pd.Series:
     return values.map(lambda v: _shortest_text(float(v)))
 
