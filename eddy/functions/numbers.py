@@ -43,25 +43,12 @@ def is_float_text(col: Column) -> Column:
     return jtrim(col).rlike(FLOAT_LITERAL)
 
 
-def _hex_float(text: Column) -> Column:
-    """Value of a hexadecimal literal '0x<hex>[.<hex>]p<exp>' (already known to match FLOAT_LITERAL)."""
-    body = F.regexp_extract(text, r"^([+-]?)0[xX]([0-9a-fA-F]*)\.?([0-9a-fA-F]*)[pP]([+-]?[0-9]+)", 0)
-    sign = F.when(F.regexp_extract(body, r"^([+-]?)", 1) == "-", F.lit(-1.0)).otherwise(F.lit(1.0))
-    whole = F.regexp_extract(body, r"^[+-]?0[xX]([0-9a-fA-F]*)", 1)
-    frac = F.regexp_extract(body, r"^[+-]?0[xX][0-9a-fA-F]*\.([0-9a-fA-F]*)", 1)
-    exp = F.regexp_extract(body, r"[pP]([+-]?[0-9]+)$", 1).cast("int")
-    digits = F.concat(whole, frac)
-    mant = F.when(digits == "", F.lit(0.0)).otherwise(F.conv(digits, 16, 10).cast("double"))
-    return sign * mant * F.pow(F.lit(2.0), exp - F.length(frac) * 4)
-
-
-def float_value(col: Column) -> Column:
-    """Double.parseDouble of the trimmed text, null when it is not a floating-point literal."""
+def float_value(col: Column, kind: str = "double") -> Column:
+    """Double.parseDouble (or Float.parseFloat for ``kind='float'``) of the trimmed text; null when it is not
+    a floating-point literal. Spark's string cast already reads the JVM literal syntax (hex, suffixes), so the
+    grammar check only rejects what the JVM would reject."""
     t = jtrim(col)
-    plain = F.regexp_replace(t, r"[fFdD]$", "")
-    is_hex = t.rlike(r"^[+-]?0[xX]")
-    value = F.when(is_hex, _hex_float(t)).otherwise(plain.try_cast("double"))
-    return F.when(t.rlike(FLOAT_LITERAL), value)
+    return F.when(t.rlike(FLOAT_LITERAL), t.try_cast(kind))
 
 
 def int_value(col: Column, trim: bool = True) -> Column:

@@ -43,7 +43,7 @@ def _typed(raw: Column, f: Field) -> tuple[Column, Column]:
         v = float_value(t)
         return v, v.isNotNull()
     if f.kind == "float":
-        v = float_value(t).cast("float")
+        v = float_value(t, "float")
         return v, v.isNotNull()
     if f.kind == "date":
         ok = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(t, "yyyy-MM-dd").isNotNull()
