@@ -16,7 +16,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 # Characters the JVM's String.trim removes: every code point up to and including the space.
-_EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_BLANKS = "".join(chr(c) for c in range(0x21))
 
 # The text grammar of a JVM floating-point literal as accepted by Double.parseDouble: decimal with optional
 # exponent, or hexadecimal with a binary exponent, each with an optional type suffix; or NaN / Infinity.
@@ -35,7 +35,7 @@ LONG_MIN = -9223372036854775808
 
 def jtrim(col: Column) -> Column:
     """String.trim: strip control characters and spaces at both ends (Spark's trim strips spaces only)."""
-    return F.regexp_replace(col, _EDGE_BLANKS, "")
+    return F.btrim(col, F.lit(_EDGE_BLANKS))
 
 
 def is_float_text(col: Column) -> Column:

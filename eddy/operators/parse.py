@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eddy.functions.numbers import float_value, int_value, jtrim
+from eddy.functions.numbers import FLOAT_LITERAL, int_value, jtrim
 from eddy.functions.text import field, jsplit
 
 TOKENS = "__tokens"
@@ -28,27 +28,19 @@ class Field:
     trim: bool = False
 
 
-def _typed(raw: Column, f: Field) -> tuple[Column, Column]:
-    """(value, ok) for one raw token."""
-    t = jtrim(raw) if f.trim else raw
-    if f.kind == "str":
-        return t, raw.isNotNull()
-    if f.kind == "int":
-        v = int_value(t, trim=False)
-        return v, v.isNotNull()
-    if f.kind == "long":
-        v = F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("long"))
-        return v, v.isNotNull()
-    if f.kind == "double":
-        v = float_value(t)
-        return v, v.isNotNull()
-    if f.kind == "float":
-        v = float_value(t, "float")
-        return v, v.isNotNull()
-    if f.kind == "date":
-        ok = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(t, "yyyy-MM-dd").isNotNull()
-        return t, F.coalesce(ok, F.lit(False))
-    raise ValueError(f"unknown field kind {f.kind!r}")
+def _typed(t: Column, kind: str) -> Column:
+    """Typed value of an (already trimmed) token, null when it does not convert."""
+    if kind == "str":
+        return t
+    if kind == "int":
+        return int_value(t, trim=False)
+    if kind == "long":
+        return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("long"))
+    if kind in ("double", "float"):
+        return F.when(t.rlike(FLOAT_LITERAL), t.try_cast(kind))
+    if kind == "date":
+        return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(t, "yyyy-MM-dd").isNotNull(), t)
+    raise ValueError(f"unknown field kind {kind!r}")
 
 
 def parse_delimited(
@@ -63,20 +55,29 @@ def parse_delimited(
     """Split ``value`` on the literal ``sep`` (trailing empty tokens dropped) and type the chosen fields.
 
     A line is a record when its token count lies in ``[min_fields, max_fields]`` and every field converts.
-    Output: the ``keep`` columns (default all input columns), the fields, and ``error``.
+    Output: the ``keep`` columns (default all input columns), the fields, and ``error``. Each stage is its own
+    projection, so every token is split, trimmed and converted exactly once.
     """
     keep = list(lines.columns) if keep is None else keep
-    staged = lines.withColumn(TOKENS, jsplit(F.col(value), sep))
-    n = F.size(TOKENS)
+    tokens = lines.select(*keep, jsplit(F.col(value), sep).alias(TOKENS))
+    raw = tokens.select(
+        *keep, F.size(TOKENS).alias("__n"),
+        *[(jtrim(field(F.col(TOKENS), f.pos)) if f.trim else field(F.col(TOKENS), f.pos)).alias(f"__r_{f.name}") for f in fields],
+    )
+    typed = raw.select(*keep, "__n", *[F.col(f"__r_{f.name}") for f in fields],
+                       *[_typed(F.col(f"__r_{f.name}"), f.kind).alias(f.name) for f in fields])
+    n = F.col("__n")
     arity_ok = n >= min_fields
     if max_fields is not None:
         arity_ok = arity_ok & (n <= max_fields)
-    cols, error = {}, F.when(~arity_ok, F.lit("field count"))
+    error = F.when(~arity_ok, F.lit("field count"))
     for f in fields:
-        v, ok = _typed(field(F.col(TOKENS), f.pos), f)
-        cols[f.name] = F.when(arity_ok, v)
-        error = error.when(~ok, F.lit(f"bad {f.name}"))
-    return staged.select(*keep, *[c.alias(k) for k, c in cols.items()], error.alias("error"))
+        error = error.when(F.col(f.name).isNull(), F.lit(f"bad {f.name}"))
+    row = F.struct(*[F.col(c) for c in keep], *[F.when(arity_ok, F.col(f.name)).alias(f.name) for f in fields],
+                   error.alias("error"))
+    # Emitting the row through a one-element inline keeps later filters on ``error`` above this point, so
+    # the optimizer cannot push them down and re-evaluate every split and conversion inside the filter.
+    return typed.select(F.inline(F.array(row)))
 
 
 def records(parsed: DataFrame) -> DataFrame:
