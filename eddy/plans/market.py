@@ -14,6 +14,11 @@ from eddy.operators.windows import tumbling
 from eddy.sources.tables import dedup_by, read_table
 
 PRICE_HEADER = "Date,Open,High,Low,Close,Adj Close,Volume,Name"
+PRICE_FIELDS = [
+    Field("date", 1, "date", True), Field("open", 2, "double", True), Field("high", 3, "double", True),
+    Field("low", 4, "double", True), Field("close", 5, "double", True), Field("adj_close", 6, "double", True),
+    Field("volume", 7, "long", True), Field("name", 8, "str", True),
+]
 
 
 # ---- ticks ---------------------------------------------------------------------------------------------------
@@ -95,12 +100,7 @@ def parsed_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, "price_lines").select("line_id", "file_name", "value")
     t = jtrim(F.col("value"))
     lines = lines.filter((t != "") & (t != PRICE_HEADER))
-    fields = [
-        Field("date", 1, "date", True), Field("open", 2, "double", True), Field("high", 3, "double", True),
-        Field("low", 4, "double", True), Field("close", 5, "double", True), Field("adj_close", 6, "double", True),
-        Field("volume", 7, "long", True), Field("name", 8, "str", True),
-    ]
-    return parse_delimited(lines, ",", fields, 8, 8, keep=["line_id", "file_name", "value"])
+    return parse_delimited(lines, ",", PRICE_FIELDS, 8, 8, keep=["line_id", "file_name", "value"])
 
 
 def ingest_daily_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
