@@ -188,3 +188,25 @@ def momentum_pattern_timeouts(spark: SparkSession, tables_dir: str, start_above:
                               mean_above: float = 1440.0) -> DataFrame:
     """Momentum runs that found no complete match within five days."""
     return timed_out_starts(tagged_closes(spark, tables_dir), **_momentum_args(start_above, mean_above))
+
+
+def ingest_ticks_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the tick topic into a tick table partitioned by event date, then return the table's content.
+
+    Copies never give a second row and ticks without a price go to a quarantine table; the stream checkpoints
+    every second and a restart from the same checkpoint adds nothing twice.
+    """
+    from eddy.session import run_dir
+    from eddy.sources.tables import read_schema, table_path
+    from eddy.streaming.jobs import TICK_COLUMNS, file_stream, run_available, start_tick_ingest
+
+    out = run_dir(spark, "tick_ingest")
+    source = file_stream(spark, table_path(tables_dir, "stock_ticks"), read_schema(spark, tables_dir, "stock_ticks"))
+    run_available(start_tick_ingest(source, f"{out}/ticks", f"{out}/quarantine", f"{out}/checkpoint"))
+    return spark.read.parquet(f"{out}/ticks").select(*TICK_COLUMNS)
+
+
+INGEST_TICKS_STREAM_SQL = """
+SELECT DISTINCT tick_id, ticker, make_timestamp(event_ms * 1000) AS event_ts, price, size, venue, received_at
+FROM stock_ticks WHERE price IS NOT NULL
+"""

@@ -29,8 +29,16 @@ from eddy.sources.tables import as_instants
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replayable stream of the files that appear in ``path`` (new files only)."""
+    """Replayable stream of the files that appear in ``path`` (new files only).
+
+    A path naming a single local file streams that file from its folder.
+    """
+    import os
+
     reader = spark.readStream.format(fmt).schema(schema)
+    if "://" not in path and not path.startswith("file:") and os.path.isfile(path):
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return as_instants(reader.load(path))
