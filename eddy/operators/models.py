@@ -43,7 +43,8 @@ def full_pipeline() -> Pipeline:
                            handleInvalid="keep")
     assemble = VectorAssembler(inputCols=[f"{c}_i" for c in FULL_NUMERIC] + [f"{c}_v" for c in FULL_CATEGORIES],
                                outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.02)
+    # Lasso penalty: with few training rows most one-hot columns are noise, and L1 drops them.
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.03, elasticNetParam=1.0)
     return Pipeline(stages=[imputer, index, onehot, assemble, lr])
 
 
