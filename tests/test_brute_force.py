@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain Python written from their descriptions."""
+"""Jobs without DuckDB SQL, checked against plain Python written from their descriptions."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each job with reference SQL beside it agrees with DuckDB over the same tables (sf0.01 and the odd tables)."""
+"""Each job with DuckDB SQL beside it agrees with DuckDB over the same tables (sf0.01 and the odd tables)."""
 
 from __future__ import annotations
 
