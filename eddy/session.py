@@ -1,8 +1,8 @@
 """Session helpers: a UTC session clock and the shared folder used for checkpoints and written tables.
 
-The shared folder is the one the cluster names in ``spark.checkpoint.dir``. Only when the session has none
-(a laptop or a unit test) does :func:`work_root` create a private folder and register it as the checkpoint
-directory, so lineage cuts and job outputs always land in one place every executor can reach.
+The shared folder is the one the cluster names in ``spark.checkpoint.dir``. A session on a single machine that
+names none (a laptop or a unit test) gets a private folder; on a cluster that would scatter files over machines,
+so there :func:`work_root` raises instead.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -20,23 +20,16 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def _context_checkpoint_dir(spark: SparkSession) -> str | None:
-    try:
-        return spark.sparkContext.getCheckpointDir()
-    except Exception:
-        return None
-
-
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, models and written tables."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
+    master = spark.sparkContext.master
+    if master.startswith("local-cluster") or not master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     root = tempfile.mkdtemp(prefix="eddy-work-")
-    try:
-        spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
+    spark.sparkContext.setCheckpointDir(root)
     return root
 
 
@@ -49,3 +42,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def stable_dir(spark: SparkSession, name: str) -> str:
     """A folder below the shared folder that keeps its name across runs (tables, models)."""
     return f"{work_root(spark)}/eddy/{name}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a result once to the shared folder and read it back, which cuts its lineage.
+
+    Unlike a cached table it survives the loss of any executor.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
