@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import minhash, packing, sentencepieces
+from eddy.llm import chat, hamming, minhash, packing, private, sentencepieces, sharding, toxicity, vectors, warc
+from eddy.session import run_dir
 from eddy.sources.tables import read_table
 
 
@@ -33,3 +34,71 @@ def sentencepiece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(sentencepieces.decoded("ids", model), 256).alias("decoded_sha256"),
     )
+
+
+def linked_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Embeddings with equal labels and a cosine of at least 0.98: links of each and the one to keep of each group."""
+    return vectors.linked_vectors(read_table(spark, sf_dir, "embeddings"), cosine=0.98)
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What archives of all pages hold for each page, read back from the files."""
+    path = run_dir(spark, "archives")
+    warc.write_archives(read_table(spark, sf_dir, "pages"), path)
+    records = warc.read_archives(spark, path).filter(F.col("record_type").isNotNull())
+    return records.select(
+        warc.page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", warc.page_of("refers_to").alias("refers_to")
+    )
+
+
+def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The shard of every document among eight equal ones, its place there, and its shard if a ninth were added."""
+    docs = read_table(spark, sf_dir, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    )
+    placed = sharding.sharded(docs.withColumn("law", F.lit("key")), "doc_id", [1] * 8)
+    return placed.withColumn("grown_shard", sharding.rendezvous_shard("doc_id", [1] * 9))
+
+
+def nearest_sign_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings, by sign code, for each whose id is divisible by 100."""
+    codes = read_table(spark, sf_dir, "embeddings").select(F.col("vec_id").alias("id"), hamming.sign_code("embedding").alias("code"))
+    return hamming.nearest_codes(codes, codes.filter("id % 100 = 0"), k=10)
+
+
+def read_back_examples(conversations: DataFrame) -> DataFrame:
+    """Format conversations as one example per reply, and digest per conversation what the examples hold."""
+    made = chat.examples(conversations)
+    turns = F.when(F.col("last"), chat.turns_of(F.col("text")))
+    said = F.array_join(F.transform(turns, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    read = made.select(
+        "conv_id", "example", F.size(turns).cast("long").alias("n"), F.sha2(said, 256).alias("said"), F.length("text").alias("chars"),
+        chat.loss_text(F.col("text"), F.col("loss_start"), F.col("loss_length")).alias("loss"), "last",
+    )
+    whole = read.groupBy("conv_id").agg(
+        F.max(F.when(F.col("last"), F.col("n"))).alias("n_turns"),
+        F.max("said").alias("turns_sha256"),
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("example", "loss"))), lambda x: x["loss"]), "").alias("loss"),
+        F.sum("chars").cast("long").alias("formatted_chars"),
+    )
+    return whole.select("conv_id", "n_turns", "turns_sha256", F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars")
+
+
+def private_document_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, the places of all spans and a digest of the fixed patterns' ones."""
+    found = private.private_spans(read_table(spark, sf_dir, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    fixed = F.filter("spans", lambda s: s["kind"] != "context")
+    return found.select(
+        F.col("id").alias("doc_id"), *map(count, private.KINDS), F.sha2(places(fixed), 256).alias("base_sha256"), places(F.col("spans")).alias("spans")
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The probability that each document is toxic; a quarter of the documents lend no labels, to measure accuracy on."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = toxicity.fit(docs, read_table(spark, sf_dir, "labels").filter(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
