@@ -36,7 +36,7 @@ class ChunkTable:
             if self._chars > TABLE_CHARS and self._rows:
                 self._clear()
                 return self._rows_of(chunks)
-            found = self._encode(new)
+            found = [f for at in range(0, len(new), 10_000) for f in self._encode(new[at : at + 10_000])]
             self._rows.update(zip(new, range(len(self._rows), len(self._rows) + len(new)), strict=True))
             sizes = np.fromiter(map(len, found), np.int64, len(found))
             ids = np.fromiter((i for f in found for i in f), np.int32, int(sizes.sum()))

@@ -11,6 +11,8 @@ Regular expressions only start where a match can start and do not backtrack, so
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,8 @@ ROUNDS, LEAST_SEEDS, LEAST_SCORE = 3, 3, 0.5
 _SPANS = "array<struct<kind:string,start:int,end:int,value:string,before:string>>"
 
 
-def _matches(text: Column, kind: str, pattern: str, hint: Column) -> Column:
-    """All matches with their place in code points and the two words before them."""
+def _matches(text: Column, kind: str, pattern: str, hint: Column, valid: Callable[[Column, Column], Column]) -> Column:
+    """Matches with their place in code points and the two words before them, if ``valid`` of value and words."""
     # what lies between matches gives their places
     between, found = F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(between.alias("gap"), found.alias("value"))
@@ -40,7 +42,7 @@ def _matches(text: Column, kind: str, pattern: str, hint: Column) -> Column:
         end = start + F.length(x["value"])
         before = F.lower(F.regexp_extract(F.substring(x["gap"], -60, 60), r"(\p{L}+\s+\p{L}+)\s*[:=#]?\s*[\"'(]?$", 1))
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), x["value"].alias("value"), before.alias("before"))
-        out = F.when(x["value"].isNull(), state["out"]).otherwise(F.concat(state["out"], F.array(span)))
+        out = F.when(x["value"].isNotNull() & valid(x["value"], before), F.concat(state["out"], F.array(span))).otherwise(state["out"])
         return F.struct(F.coalesce(end, start).alias("at"), out.alias("out"))
 
     none = F.array().cast(_SPANS)
@@ -55,13 +57,13 @@ def _digits(value: Column) -> Column:
 def known_spans(text: Column) -> Column:
     """Emails, IP addresses, cards and phone numbers of a text, by kind and then place."""
     some = text.rlike("[0-9]")
-    small = r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
-    count = lambda x: F.length(_digits(x["value"]))
+    small = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
+    digits = lambda v: F.length(_digits(v))
     return F.concat(
-        _matches(text, "email", EMAIL, text.contains("@")),
-        F.filter(_matches(text, "ip", IP, some), lambda x: x["value"].rlike(small)),
-        F.filter(_matches(text, "card", CARD, some), lambda x: count(x).between(16, 19) & F.call_function("luhn_check", _digits(x["value"]))),
-        F.filter(_matches(text, "phone", PHONE, text.contains("+")), lambda x: count(x).between(8, 15)),
+        _matches(text, "email", EMAIL, text.contains("@"), lambda v, _: F.lit(True)),
+        _matches(text, "ip", IP, some, lambda v, _: v.rlike(small)),
+        _matches(text, "card", CARD, some, lambda v, _: digits(v).between(16, 19) & F.call_function("luhn_check", _digits(v))),
+        _matches(text, "phone", PHONE, text.contains("+"), lambda v, _: digits(v).between(8, 15)),
     )
 
 
@@ -78,11 +80,11 @@ def private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Repeated rows have equal spans and do not add to what is learned.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    words = _matches(text, "context", WORD, text.rlike("[0-9]"))
+    likely = lambda value, before: (F.length(value) >= 5) & (F.length(_digits(value)) >= 3) & (before != "")
+    words = _matches(text, "context", WORD, text.rlike("[0-9]"), likely)
     found = docs.select(*_row(id_col, text_col), known_spans(text).alias("known"), words.alias("words"))
     apart = lambda w: ~F.exists("known", lambda k: (k["start"] < w["end"]) & (w["start"] < k["end"]))
-    likely = lambda w: (F.length(w["value"]) >= 5) & (F.length(_digits(w["value"])) >= 3) & (w["before"] != "")
-    found = stored(found.withColumn("words", F.filter("words", lambda w: likely(w) & apart(w))), "private-spans")
+    found = stored(found.withColumn("words", F.filter("words", apart)), "private-spans")
 
     marked = found.select("id", "row", F.explode("words").alias("w")).join(_sure_patterns(found), F.col("w.before") == F.col("pattern"))
     more = marked.groupBy(F.col("id").alias("of"), F.col("row").alias("of_row")).agg(F.sort_array(F.collect_set("w")).alias("more"))

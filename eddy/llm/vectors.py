@@ -82,7 +82,7 @@ def _candidates(classes: DataFrame, cosine: float) -> DataFrame:
                         for c in here.T:
                             cell = mixed(cell) + c.view(np.uint64)
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(mixed(cell).view(np.int64)[new]), pa.array(ids[own][new]), pa.array([p.tobytes() for p in part[new].astype(np.float32)]), pa.array(np.full(new.sum(), blocks, np.int32))],
+                            [pa.array(mixed(cell).view(np.int64)[new]), pa.array(ids[own][new]), pa.array([p.tobytes() for p in part[new].astype(np.float32)], pa.binary()), pa.array(np.full(new.sum(), blocks, np.int32))],
                             ["cell", "rep", "part", "blocks"],
                         )
 

@@ -82,7 +82,7 @@ class Span(NamedTuple):
     reason: str = ""
 
 
-_VERSION = re.compile(rb"^WARC/\d\.\d+\r?\n", re.M)
+_VERSION = re.compile(rb"WARC/\d\.\d+\r?\n")
 _MEMBER = b"\x1f\x8b\x08"
 
 
@@ -132,6 +132,18 @@ def _plain(data: bytes, at: int = 0, end: int | None = None) -> Iterator[Span]:
         yield Span(gap, end, None, b"", why)
 
 
+def _member(data: bytes, at: int) -> tuple[bytes, int]:
+    """Content and end of the gzip member at ``at``; nothing if it is broken."""
+    unpack, out = zlib.decompressobj(31), []
+    try:
+        while not unpack.eof and at < len(data):
+            out.append(unpack.decompress(data[at : at + 65536]))
+            at += 65536
+    except zlib.error:
+        return b"", at
+    return (b"".join(out) if unpack.eof else b""), min(at, len(data)) - len(unpack.unused_data)
+
+
 def salvage(data: bytes) -> Iterator[Span]:
     """All whole records of an archive file in order, and the gaps between them.
 
@@ -143,19 +155,15 @@ def salvage(data: bytes) -> Iterator[Span]:
     gap = at = 0
     why = ""
     while 0 <= (at := data.find(_MEMBER, at)):
-        unpack = zlib.decompressobj(31)
-        try:
-            content = unpack.decompress(data[at:])
-            found = list(_plain(content)) if unpack.eof else []
-        except zlib.error:
-            found = []
+        content, end = _member(data, at)
+        found = list(_plain(content))
         if not any(s.headers is not None for s in found):
             why = why or "broken gzip member"
             at += 1
             continue
         if gap < at:
             yield Span(gap, at, None, b"", why or "no gzip member")
-        gap = end = len(data) - len(unpack.unused_data)
+        gap = end
         yield from (s._replace(start=at, end=end) for s in found)
         at, why = end, ""
     if gap < len(data):
