@@ -100,7 +100,9 @@ def decoded(ids: Column | str, model_file: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        library = _processor(model)
-        return pa.array([None if x is None else library.decode(x) for row in ids for x in [row.as_py()]], pa.string())
+        flat, known = pc.fill_null(ids.flatten(), 0).to_numpy(), ids.is_valid().to_pylist()
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())
+        each = np.split(flat, ends[:-1])
+        return pa.array([_processor(model).decode(x.tolist()) if k else None for x, k in zip(each, known, strict=True)], pa.string())
 
     return decode(ids)
