@@ -15,6 +15,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,7 +93,9 @@ def latest_model_path(spark: SparkSession, name: str, trained_on: str | None = N
     """Path of the newest model called ``name`` (optionally trained on the given tables), or None."""
     try:
         reg = spark.read.parquet(registry_path(spark))
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     reg = reg.filter(F.col("name") == name)
     if trained_on is not None:

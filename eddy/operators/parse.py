@@ -7,6 +7,7 @@ scan feeds both the record table and the quarantine sink.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,11 @@ TOKENS = "__tokens"
 
 @dataclass(frozen=True)
 class Field:
-    """A field taken from 1-based position ``pos``: kind is str, int, long, double, float or date."""
+    """A field taken from 1-based position ``pos``: kind is str, int, long, double, float, decimal or date.
+
+    ``decimal`` gives a double from digits with an optional point and exponent; ``double`` also takes the JVM's other
+    forms, such as NaN and hexadecimal numbers.
+    """
 
     name: str
     pos: int
@@ -38,6 +43,8 @@ def _typed(t: Column, kind: str) -> Column:
         return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("long"))
     if kind in ("double", "float"):
         return F.when(t.rlike(FLOAT_LITERAL), t.try_cast(kind))
+    if kind == "decimal":
+        return F.when(t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), t.try_cast("double"))
     if kind == "date":
         return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(t, "yyyy-MM-dd").isNotNull(), t)
     raise ValueError(f"unknown field kind {kind!r}")
@@ -51,15 +58,19 @@ def parse_delimited(
     max_fields: int | None = None,
     value: str = "value",
     keep: list[str] | None = None,
+    count_empty: bool = False,
 ) -> DataFrame:
-    """Split ``value`` on the literal ``sep`` (trailing empty tokens dropped) and type the chosen fields.
+    """Split ``value`` on the literal ``sep`` and type the chosen fields.
+
+    Empty tokens at a line's end are dropped, unless ``count_empty``.
 
     A line is a record when its token count lies in ``[min_fields, max_fields]`` and every field converts.
     Output: the ``keep`` columns (default all input columns), the fields, and ``error``. Each stage is its own
     projection, so every token is split, trimmed and converted exactly once.
     """
     keep = list(lines.columns) if keep is None else keep
-    tokens = lines.select(*keep, jsplit(F.col(value), sep).alias(TOKENS))
+    split = F.split(F.col(value), re.escape(sep), -1) if count_empty else jsplit(F.col(value), sep)
+    tokens = lines.select(*keep, split.alias(TOKENS))
     raw = tokens.select(
         *keep, F.size(TOKENS).alias("__n"),
         *[(jtrim(field(F.col(TOKENS), f.pos)) if f.trim else field(F.col(TOKENS), f.pos)).alias(f"__r_{f.name}") for f in fields],

@@ -77,4 +77,4 @@ def predict_return_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
         (p1 > 0.5).cast("int").alias("predicted_will_buy_on_return_visit"),
         p1.alias("probability"),
     )
-    return out.orderBy(F.desc("predicted_will_buy_on_return_visit"))
+    return out.orderBy(F.desc("predicted_will_buy_on_return_visit"), "unique_session_id")

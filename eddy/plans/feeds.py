@@ -86,7 +86,7 @@ SELECT line_id, player, score, player || ',' || CAST(score AS VARCHAR) AS value
 def running_view_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running mean of view seconds per page over 'page,seconds' lines."""
     lines = feed(spark, tables_dir, "views").select("line_id", "value")
-    parsed = parse_delimited(lines, ",", [Field("page", 1), Field("seconds", 2, "double")], 2, 2)
+    parsed = parse_delimited(lines, ",", [Field("page", 1), Field("seconds", 2, "decimal", True)], 2, 2)
     out = running_average(records(parsed), ["page"], ["line_id"], id_bucket("line_id"), "seconds", "avg_value")
     return out.select("line_id", "page", "avg_value")
 
@@ -94,7 +94,7 @@ def running_view_average(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_view_session_max(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maximum view value per user and page per arrival-time session (gap 10 s, exactly 10 s joins)."""
     lines = feed(spark, tables_dir, "pageviews").select("line_id", "arrived_at", "value")
-    parsed = parse_delimited(lines, " ", [Field("user", 1), Field("page", 2), Field("view", 3, "double")], 3, 3)
+    parsed = parse_delimited(lines, " ", [Field("user", 1), Field("page", 2), Field("view", 3, "decimal")], 3, 3)
     out = gap_sessions(
         records(parsed), ["user", "page"], "arrived_at", "line_id", 10, joins_at_gap=True,
         aggs=[F.max("view").alias("max_value")],

@@ -15,8 +15,8 @@ from eddy.sources.tables import dedup_by, read_table
 
 PRICE_HEADER = "Date,Open,High,Low,Close,Adj Close,Volume,Name"
 PRICE_FIELDS = [
-    Field("date", 1, "date", True), Field("open", 2, "double", True), Field("high", 3, "double", True),
-    Field("low", 4, "double", True), Field("close", 5, "double", True), Field("adj_close", 6, "double", True),
+    Field("date", 1, "date", True), Field("open", 2, "decimal", True), Field("high", 3, "decimal", True),
+    Field("low", 4, "decimal", True), Field("close", 5, "decimal", True), Field("adj_close", 6, "decimal", True),
     Field("volume", 7, "long", True), Field("name", 8, "str", True),
 ]
 
@@ -41,8 +41,8 @@ SELECT avg(price) AS mean_price, count(price) AS n FROM t
 
 def ticks_above_price(spark: SparkSession, tables_dir: str, above: float = 1400.0) -> DataFrame:
     """Ticks priced strictly above ``above``."""
-    t = ticks(spark, tables_dir).select("tick_id", "ticker", "event_ms", "price")
-    return t.filter((F.col("price") > F.lit(above)) & ~F.isnan("price"))
+    t = read_table(spark, tables_dir, "stock_ticks").select("tick_id", "ticker", "event_ms", "price")
+    return dedup_by(t.filter((F.col("price") > F.lit(above)) & ~F.isnan("price")), "tick_id")
 
 
 TICKS_ABOVE_PRICE_SQL = """
@@ -100,7 +100,7 @@ def parsed_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, "price_lines").select("line_id", "file_name", "value")
     t = jtrim(F.col("value"))
     lines = lines.filter((t != "") & (t != PRICE_HEADER))
-    return parse_delimited(lines, ",", PRICE_FIELDS, 8, 8, keep=["line_id", "file_name", "value"])
+    return parse_delimited(lines, ",", PRICE_FIELDS, 8, 8, keep=["line_id", "file_name", "value"], count_empty=True)
 
 
 def ingest_daily_prices(spark: SparkSession, tables_dir: str) -> DataFrame:

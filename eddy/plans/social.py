@@ -22,9 +22,15 @@ ROUTES = [("#hash1", "hash1"), ("#hash2", "hash2"), ("#", "hashtags")]
 INVALID_NUMBER = "Invalid entry, input was not a numeric value"
 
 
-def records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Topic records, one row per msg_id."""
-    return dedup_by(read_table(spark, tables_dir, "tweet_records"), "msg_id")
+def records(spark: SparkSession, tables_dir: str, topic: str | None = None, topics: str | None = None) -> DataFrame:
+    """Records of one topic, or of all whose name matches ``topics``, one row per msg_id.
+
+    Copies carry the same topic, so others are left out in the scan, before copies are dropped.
+    """
+    found = read_table(spark, tables_dir, "tweet_records")
+    found = read_topic(found, topic) if topic else found
+    found = read_topics(found, topics) if topics else found
+    return dedup_by(found, "msg_id")
 
 
 def posts(records_df: DataFrame) -> DataFrame:
@@ -41,7 +47,7 @@ def hashtag_rows(post_df: DataFrame) -> DataFrame:
 
 def tweet_hashtags_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashtags of the posts of the tweets topic, in order within each post."""
-    return hashtag_rows(posts(read_topic(records(spark, tables_dir), TWEETS_TOPIC)))
+    return hashtag_rows(posts(records(spark, tables_dir, topic=TWEETS_TOPIC)))
 
 
 def running_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +60,7 @@ def running_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def language_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JSON messages per user language per 10-second window of broker time."""
-    recs = read_topic(records(spark, tables_dir), TWEETS_TOPIC).withColumn("__v", P.parsed(F.col("value")))
+    recs = records(spark, tables_dir, topic=TWEETS_TOPIC).withColumn("__v", P.parsed(F.col("value")))
     objs = recs.filter(P.is_object(F.col("__v"))).select("ingest_ts", P.user_lang(F.col("__v")).alias("lang"))
     return tumbling(objs, "ingest_ts", "10 seconds", ["lang"], [F.count(F.lit(1)).alias("n")])
 
@@ -66,11 +72,11 @@ def index_documents(post_df: DataFrame) -> DataFrame:
 
 def tweet_text_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index documents of the tweets topic; the hashtag branch is :func:`tweet_hashtags_to_topic`."""
-    return index_documents(posts(read_topic(records(spark, tables_dir), TWEETS_TOPIC)))
+    return index_documents(posts(records(spark, tables_dir, topic=TWEETS_TOPIC)))
 
 
 def merged_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return posts(read_topics(records(spark, tables_dir), TWEET_TOPICS))
+    return posts(records(spark, tables_dir, topics=TWEET_TOPICS))
 
 
 def merged_tweet_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,7 +117,7 @@ SELECT msg_id, out_topic, value FROM p JOIN routes ON contains(text, term)
 
 def square_root_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """'Square root of <value>:<root>' for numeric messages of the number feed, else the invalid-entry text."""
-    recs = read_topic(records(spark, tables_dir), NUMBER_TOPIC).select("msg_id", "value")
+    recs = records(spark, tables_dir, topic=NUMBER_TOPIC).select("msg_id", "value")
     x = float_value(F.col("value"))
     msg = F.when(
         x.isNotNull(), F.concat(F.lit("Square root of "), F.col("value"), F.lit(":"), java_double_text(F.sqrt(x)))

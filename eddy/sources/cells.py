@@ -1,8 +1,7 @@
 """A keyed cell table (row key, column family, qualifier, value, version) on a Parquet table.
 
-Writes are appended as versioned cells; the current table keeps, per cell, the write with the greatest version
-(greater value on equal versions, null lowest), so applying the same writes again, in any order, changes
-nothing. Families are fixed when the table is created; writes to other families are rejected.
+The table keeps, per cell, the write with the greatest version (greater value on equal versions, null lowest), so
+applying the same writes again, in any order, changes nothing. Families are fixed when the table is created; writes to other families are rejected.
 """
 
 from __future__ import annotations
@@ -10,15 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddy.session import stored
+
 CELL_SCHEMA = "row_key string, qualifier string, value string, version bigint, family string"
 
 
 def create_keyed_table(spark: SparkSession, name: str, location: str, families: list[str]) -> None:
     """Create the table (partitioned by family) unless it exists; its families are a table property."""
+    spark.createDataFrame([], CELL_SCHEMA).write.mode("append").partitionBy("family").parquet(location)  # the folder itself
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({CELL_SCHEMA}) USING parquet PARTITIONED BY (family) "
         f"LOCATION '{location}' TBLPROPERTIES ('families' = '{','.join(families)}')"
     )
+    # a session whose catalog is new does not know the partitions written before
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
 def families_of(spark: SparkSession, name: str) -> list[str]:
@@ -27,10 +31,16 @@ def families_of(spark: SparkSession, name: str) -> list[str]:
 
 
 def put_cells(spark: SparkSession, name: str, cells: DataFrame) -> DataFrame:
-    """Append the writes to known families; returns the rejected writes (unknown family)."""
+    """Apply the writes to known families; returns the rejected writes (unknown family).
+
+    The newest write of each cell is worked out beside the table before it replaces the table.
+    """
     fams = families_of(spark, name)
     known = F.col("family").isin(fams)
-    cells.filter(known).select("row_key", "qualifier", "value", "version", "family").write.insertInto(name)
+    columns = ["row_key", "qualifier", "value", "version", "family"]
+    new = cells.filter(known).select(columns)
+    merged = stored(resolve(spark.table(name).select(columns).unionByName(new)).select(columns), "cells")
+    merged.write.insertInto(name, overwrite=True)
     return cells.filter(~known)
 
 

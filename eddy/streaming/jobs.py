@@ -16,6 +16,7 @@ import time
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -61,15 +62,19 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
 
 def run_until_idle(query: StreamingQuery, idle_seconds: float = 30.0, poll_seconds: float = 10.0,
                    limit_seconds: float | None = None) -> StreamingQuery:
-    """Keep a watching query running until no new input has arrived for ``idle_seconds``, then stop it."""
-    started = last_input = time.time()
+    """Keep a watching query running until it has had nothing to do for ``idle_seconds``, then stop it.
+
+    A batch that is being processed counts as work, however long it takes.
+    """
+    started = busy = time.time()
+    seen = None
     while query.isActive:
         time.sleep(poll_seconds)
-        progress = query.recentProgress
-        if progress and any(p.get("numInputRows", 0) > 0 for p in progress[-3:]):
-            if progress[-1].get("numInputRows", 0) > 0:
-                last_input = time.time()
-        if time.time() - last_input >= idle_seconds:
+        last = query.lastProgress
+        done = last["batchId"] if last and last["numInputRows"] else seen
+        if done != seen or query.status["isDataAvailable"]:
+            busy, seen = time.time(), done
+        if time.time() - busy >= idle_seconds:
             break
         if limit_seconds is not None and time.time() - started >= limit_seconds:
             break
@@ -170,9 +175,11 @@ def _append_new(batch: DataFrame, path: str, key: str, partition: str) -> None:
     """Append rows whose key is not yet in the table; the anti-join reads only the batch's partitions."""
     spark = batch.sparkSession
     try:
-        existing = spark.read.parquet(path).select(partition, key)
+        existing = spark.read.schema(batch.schema).parquet(path).select(partition, key)
         fresh = batch.join(existing, [partition, key], "left_anti")
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         fresh = batch
     fresh.write.mode("append").partitionBy(partition).parquet(path)
 
@@ -205,11 +212,12 @@ def start_tweet_fanout(records_stream: DataFrame, index_dir: str, topic_dir: str
     """Read the tweets topic once per micro-batch and feed two sinks: index documents and hashtag records.
 
     Both writes replace the batch's own folder (``batch=<id>``), so a replayed batch overwrites, never doubles.
+    Redelivered copies are dropped however late they come; the checkpoint holds the ids seen so far.
     """
     from eddy.plans.social import hashtag_rows, index_documents, posts
 
     def fan(batch: DataFrame, batch_id: int) -> None:
-        p = posts(batch.filter(F.col("topic") == topic).dropDuplicates(["msg_id"])).persist()
+        p = posts(batch).persist()
         try:
             index_documents(p).select("document").write.mode("overwrite").text(f"{index_dir}/batch={batch_id}")
             tags = hashtag_rows(p).select(F.lit(hashtag_topic).alias("topic"), F.col("msg_id").cast("string").alias("key"),
@@ -218,7 +226,8 @@ def start_tweet_fanout(records_stream: DataFrame, index_dir: str, topic_dir: str
         finally:
             p.unpersist()
 
-    return records_stream.writeStream.foreachBatch(fan).option("checkpointLocation", checkpoint).start()
+    fresh = records_stream.filter(F.col("topic") == topic).dropDuplicates(["msg_id"])
+    return fresh.writeStream.foreachBatch(fan).option("checkpointLocation", checkpoint).start()
 
 
 # ---- watched folders and rolling text ------------------------------------------------------------------------
