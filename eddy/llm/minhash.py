@@ -122,7 +122,7 @@ def _candidates(classes: DataFrame, similarity: float) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[root[moved]])], ["a", "b"])
 
     bands = classes.select("rep", "signature", F.explode("bands").alias("band"))
-    return dealt_by(in_pair_blocks(bands, "band", "rep", BLOCK_ROWS), "band").mapInArrow(link, "a long, b long").distinct()
+    return dealt_by(in_pair_blocks(bands, "band", "rep", BLOCK_ROWS), "band").mapInArrow(link, "a long, b long")
 
 
 def _confirmed(families: DataFrame, texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
@@ -140,7 +140,7 @@ def _confirmed(families: DataFrame, texts: DataFrame, shingle_words: int, simila
 
     members = in_pair_blocks(families.select(F.col("node"), F.col("component").alias("family")), "family", "node", BLOCK_ROWS)
     met = texts.join(members, F.col("id") == F.col("node")).select("family", "id", "text")
-    return dealt_by(met, "family").mapInArrow(link, "a long, b long").distinct()
+    return dealt_by(met, "family").mapInArrow(link, "a long, b long")
 
 
 def _linked_sets(sets: list[np.ndarray], similarity: float) -> np.ndarray:

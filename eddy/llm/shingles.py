@@ -28,6 +28,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def unmixed(x: np.ndarray) -> np.ndarray:
+    """What :func:`mixed` has made ``x`` of."""
+    x = (x ^ (x >> np.uint64(33))) * np.uint64(pow(0xC4CEB9FE1A85EC53, -1, 2**64))
+    x = (x ^ (x >> np.uint64(33))) * np.uint64(pow(0xFF51AFD7ED558CCD, -1, 2**64))
+    return x ^ (x >> np.uint64(33))
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base & (2**64 - 1), np.uint64)
     out[:1] = 1
