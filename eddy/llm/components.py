@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from eddy.llm.groups import smallest_linked
 from eddy.llm.shingles import mixed, unmixed
@@ -31,7 +32,7 @@ def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _thinned(pa.RecordBatch.from_arrays([code(c) for c in batch.columns], ["a", "b"]) for batch in batches)
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def _node(codes: pa.Array) -> pa.Array:
     return pa.array(unmixed(codes.to_numpy().view(np.uint64)).view(np.int64))
 

@@ -20,18 +20,19 @@ def in_pair_blocks(rows: DataFrame, group: str, member: str, block_rows: int) ->
     """Rows of groups with at least two rows, under group keys that hold at most about ``2 * block_rows`` rows each.
 
     A group of n rows becomes k = ceil(n / block_rows) blocks by the hash of ``member``; a row is copied k times, once
-    for each block that its own one meets. Group keys are longs.
+    for each block that its own one meets. Group keys are longs. Columns ``own`` and ``other`` name a row's block and the
+    one it meets there: rows p and q with own(q) = other(p) meet in no second group, so that pairs can be counted.
     """
     sizes = rows.groupBy(F.col(group).alias("_key")).agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1")
     blocks = F.ceil(F.col("_rows") / block_rows).cast("int")
     own = F.pmod(F.xxhash64(member), F.col("_blocks")).cast("int")
-    met = F.xxhash64("_key", F.least("_own", "_other"), F.greatest("_own", "_other"))
+    met = F.xxhash64("_key", F.least("own", "other"), F.greatest("own", "other"))
     return (
         rows.join(sizes.select("_key", blocks.alias("_blocks")), F.col(group) == F.col("_key"))
-        .withColumn("_own", own)
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+        .withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
         .withColumn(group, F.when(F.col("_blocks") == 1, F.col("_key")).otherwise(met))
-        .drop("_key", "_blocks", "_own", "_other")
+        .drop("_key", "_blocks")
     )
 
 

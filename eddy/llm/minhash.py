@@ -122,7 +122,8 @@ def _candidates(classes: DataFrame, similarity: float) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[root[moved]])], ["a", "b"])
 
     bands = classes.select("rep", "signature", F.explode("bands").alias("band"))
-    return dealt_by(in_pair_blocks(bands, "band", "rep", BLOCK_ROWS), "band").mapInArrow(link, "a long, b long")
+    met = in_pair_blocks(bands, "band", "rep", BLOCK_ROWS).drop("own", "other")
+    return dealt_by(met, "band").mapInArrow(link, "a long, b long")
 
 
 def _confirmed(families: DataFrame, texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:

@@ -5,12 +5,15 @@ from __future__ import annotations
 import gzip
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from eddy.llm import chat, hamming, toxicity, vectors, warc
 
 
-def test_linked_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize("block_rows", [1000, 7])
+def test_linked_vectors_equal_brute_force(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(vectors, "BLOCK_ROWS", block_rows)
     rng = np.random.default_rng(3)
     centers = rng.normal(size=(6, 24))
     rows = [(i, (centers[i % 6] + rng.normal(size=24) * rng.choice([0.02, 0.12, 0.2])).tolist(), i % 2) for i in range(120)]
