@@ -15,6 +15,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eddy.session import stored
+
+#: Bits of the filter that goes to all executors before a join: 8 MB, whatever the number of keys.
+FILTER_BITS = 1 << 26
+
+
+def likely_in(rows: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``column`` is among ``keys``, and a few others: what need not be shuffled for a join goes beforehand.
+
+    Keys are hashed to bits of a fixed number. The more keys there are, the more other rows stay; none that match go.
+    """
+    spot = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS)) + 1
+    bits = keys.groupBy(F.bitmap_bucket_number(spot(key)).alias("_part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(spot(key))).alias("_bits"))
+    place = F.bitmap_bit_position(spot(column)).cast("int")
+    octet = F.conv(F.hex(F.substring("_bits", F.shiftright(place, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    met = rows.join(F.broadcast(bits), F.bitmap_bucket_number(spot(column)) == F.col("_part"))
+    return met.filter(F.getbit(octet, place.bitwiseAND(7)) == 1).drop("_part", "_bits")
+
 
 def in_pair_blocks(rows: DataFrame, group: str, member: str, block_rows: int) -> DataFrame:
     """Rows of groups with at least two rows, under group keys that hold at most about ``2 * block_rows`` rows each.
@@ -24,11 +42,13 @@ def in_pair_blocks(rows: DataFrame, group: str, member: str, block_rows: int) ->
     one it meets there: rows p and q with own(q) = other(p) meet in no second group, so that pairs can be counted.
     """
     sizes = rows.groupBy(F.col(group).alias("_key")).agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1")
+    sizes = stored(sizes, "group-sizes")
     blocks = F.ceil(F.col("_rows") / block_rows).cast("int")
     own = F.pmod(F.xxhash64(member), F.col("_blocks")).cast("int")
     met = F.xxhash64("_key", F.least("own", "other"), F.greatest("own", "other"))
     return (
-        rows.join(sizes.select("_key", blocks.alias("_blocks")), F.col(group) == F.col("_key"))
+        likely_in(rows, group, sizes, "_key")
+        .join(sizes.select("_key", blocks.alias("_blocks")), F.col(group) == F.col("_key"))
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
         .withColumn(group, F.when(F.col("_blocks") == 1, F.col("_key")).otherwise(met))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eddy.llm.components import components
-from eddy.llm.groups import dealt_by, in_pair_blocks, pairs_within, smallest_linked, whole_groups
+from eddy.llm.groups import dealt_by, in_pair_blocks, likely_in, pairs_within, smallest_linked, whole_groups
 from eddy.llm.shingles import mixed, shingle_sets
 from eddy.session import stored
 
@@ -140,7 +140,7 @@ def _confirmed(families: DataFrame, texts: DataFrame, shingle_words: int, simila
                     yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[root[moved]])], ["a", "b"])
 
     members = in_pair_blocks(families.select(F.col("node"), F.col("component").alias("family")), "family", "node", BLOCK_ROWS)
-    met = texts.join(members, F.col("id") == F.col("node")).select("family", "id", "text")
+    met = likely_in(texts, "id", families, "node").join(members, F.col("id") == F.col("node")).select("family", "id", "text")
     return dealt_by(met, "family").mapInArrow(link, "a long, b long")
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eddy.llm import chat, hamming, toxicity, vectors, warc
+from eddy.llm import chat, groups, hamming, toxicity, vectors, warc
 
 
 @pytest.mark.parametrize("block_rows", [1000, 7])
@@ -114,3 +114,10 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean(right) > 0.97 and scores[5000] == scores[5001] < 0.3
     unlabelled = toxicity.fit(docs, labels.limit(0)).score("text")
     assert docs.select(F.max(unlabelled)).first()[0] < 0.3
+
+
+def test_filter_before_join_keeps_all_matches(spark):
+    rows = spark.range(20_000).withColumn("n", F.lit(1))
+    kept = {r.id for r in groups.likely_in(rows, "id", rows.filter("id % 10 = 3").select(F.col("id").alias("k")), "k").collect()}
+    assert set(range(3, 20_000, 10)) <= kept and len(kept) < 2_100
+    assert groups.likely_in(rows, "id", rows.limit(0), "id").count() == 0
