@@ -11,9 +11,18 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 #: Characters of distinct chunks that a table keeps, with 64 for each chunk's own cost; then it starts anew.
 TABLE_CHARS = 64_000_000
+#: The session setting for how much text a Python worker gets at once, and its value here.
+BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers in batches of a few megabytes, however long they are, unless the session sets a size."""
+    if spark.conf.get(BATCH_BYTES[0], None) is None:
+        spark.conf.set(*BATCH_BYTES)
 
 
 class ChunkTable:

@@ -84,7 +84,7 @@ def _started(table: pa.Table, group: str) -> tuple[pa.Table, np.ndarray]:
     return table, np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
 
 
-def pairs_within(starts: np.ndarray, rows: int, most: int = 1_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def pairs_within(starts: np.ndarray, rows: int, most: int = 100_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index pairs (i, j), i < j, of rows in the same group, in portions of about ``most`` pairs."""
     ends = np.repeat(np.r_[starts[1:], rows], np.diff(np.r_[starts, rows]))
     partners = ends - np.arange(rows) - 1

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eddy.llm.chunks import bound_batches
 from eddy.llm.components import components
 from eddy.llm.groups import dealt_by, in_pair_blocks, likely_in, pairs_within, smallest_linked, whole_groups
 from eddy.llm.shingles import mixed, shingle_sets
@@ -42,6 +43,7 @@ def near_duplicates(
     kept is true for that row. Texts that are null or have no words link with nothing. An id should name one text;
     repeated rows are kept and fall into one component. Rows without an id get null results, but still count as texts.
     """
+    bound_batches(docs.sparkSession)
     signed = stored(_signed(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), shingle_words), "minhash")
     classes = stored(
         signed.filter("content is not null and id is not null")
@@ -149,6 +151,7 @@ def _linked_sets(sets: list[np.ndarray], similarity: float) -> np.ndarray:
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
     codes, flat = np.unique(np.concatenate(sets), return_inverse=True)
+    flat = flat.astype(np.int32)
     starts = np.cumsum(sizes) - sizes
     has = np.zeros(len(codes), np.int32)
     root = np.arange(n)

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddy.llm.chunks import ChunkTable, portions, split_on_spaces
+from eddy.llm.chunks import ChunkTable, bound_batches, portions, split_on_spaces
 
 #: Open windows that a task holds in memory, with their ids.
 MOST_OPEN = 2048
@@ -118,6 +118,7 @@ def packed(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc
     ids are unsigned little-endian 32-bit numbers, as training jobs map them. Ids of documents are passed on as they are,
     null and repeated ones included. Sequence ids are unique but not gapless.
     """
+    bound_batches(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer = f.read()
     kind = docs.schema[id_col].dataType

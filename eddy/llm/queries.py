@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.llm import chat, hamming, minhash, packing, private, sentencepieces, sharding, toxicity, vectors, warc
+from eddy.llm.chunks import bound_batches
 from eddy.session import run_dir
 from eddy.sources.tables import read_table
 
@@ -26,6 +27,7 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text decoded from them."""
+    bound_batches(spark)
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     ids = read_table(spark, sf_dir, "documents").select("doc_id", sentencepieces.encoded("text", model).alias("ids"))
     return ids.select(

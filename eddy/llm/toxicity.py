@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eddy.llm.chunks import bound_batches
 from eddy.session import stored
 
 #: Labelled texts that the classes are learned from, drawn by a hash of their ids.
@@ -26,7 +27,7 @@ LABELLED_ROWS = 20_000
 #: Characters of a string with its context, what class counts lose, the shared distribution's weight, and its discount.
 ORDER, DISCOUNT, SHARED, BACKOFF = 5, 2.5, 20.0, 0.75
 TELLING_WORDS = 3
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 200_000
 
 
 def words_of(text: Column) -> Column:
@@ -74,6 +75,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     Labels that are null or name no text are left out. With more than LABELLED_ROWS labels a sample of that size is used;
     counts over the corpus take in every text. With labels of one class or none, all texts get that class's share.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).dropna().dropDuplicates(["id"])
     sample = F.broadcast(stored(known.orderBy(F.xxhash64("id"), "id").limit(LABELLED_ROWS), "toxicity-labels"))
