@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 #: Characters of distinct chunks that a table keeps, with 64 for each chunk's own cost; then it starts anew.
 TABLE_CHARS = 64_000_000
+ENCODED_AT_ONCE = 4000
 #: The session setting for how much text a Python worker gets at once, and its value here.
 BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
 
@@ -33,37 +34,43 @@ class ChunkTable:
         self._clear()
 
     def _clear(self) -> None:
-        self._rows: dict[str, int] = {}
+        self._chunks = pa.array([], pa.large_string())
         self._chars = 0
         self._ids = np.zeros(0, np.int32)
         self._ends = np.zeros(1, np.int64)
 
-    def _rows_of(self, chunks: list[str]) -> np.ndarray:
-        new = [c for c in chunks if c not in self._rows]
-        if new:
-            self._chars += sum(map(len, new)) + 64 * len(new)
-            if self._chars > TABLE_CHARS and self._rows:
+    def _rows_of(self, chunks: pa.Array) -> np.ndarray:
+        """The table's rows of distinct chunks; new ones are added."""
+        known = pc.index_in(chunks, value_set=self._chunks)
+        rows = pc.fill_null(known, -1).to_numpy().astype(np.int64)
+        if known.null_count:
+            new = chunks.filter(known.is_null())
+            self._chars += pc.sum(pc.binary_length(new)).as_py() + 64 * len(new)
+            if self._chars > TABLE_CHARS and len(self._chunks):
                 self._clear()
                 return self._rows_of(chunks)
-            found = [f for at in range(0, len(new), 10_000) for f in self._encode(new[at : at + 10_000])]
-            self._rows.update(zip(new, range(len(self._rows), len(self._rows) + len(new)), strict=True))
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            ids = np.fromiter((i for f in found for i in f), np.int32, int(sizes.sum()))
-            self._ids = np.concatenate([self._ids, ids])
-            self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes)])
-        return np.fromiter(map(self._rows.__getitem__, chunks), np.int64, len(chunks))
+            ids, sizes = [self._ids], []
+            for at in range(0, len(new), ENCODED_AT_ONCE):
+                found = self._encode(new.slice(at, ENCODED_AT_ONCE).to_pylist())
+                sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+                ids.append(np.fromiter((i for f in found for i in f), np.int32, int(sizes[-1].sum())))
+            rows[rows < 0] = np.arange(len(self._chunks), len(self._chunks) + len(new))
+            self._chunks = pa.concat_arrays([self._chunks, new])
+            self._ids = np.concatenate(ids)
+            self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(np.concatenate(sizes))])
+        return rows
 
     def ids(self, chunks: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of texts made of ``chunks[bounds[i]:bounds[i + 1]]``, side by side, and where each text's ids start."""
         coded = chunks.dictionary_encode()
-        rows = self._rows_of(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        rows = self._rows_of(coded.dictionary.cast(pa.large_string()))[coded.indices.to_numpy()]
         first, sizes = self._ends[rows], self._ends[rows + 1] - self._ends[rows]
         ends = np.r_[0, np.cumsum(sizes)]
         at = np.arange(ends[-1]) + np.repeat(first - ends[:-1], sizes)
         return self._ids[at], ends[bounds]
 
 
-def portions(texts: pa.Array, most_bytes: int = 4_000_000) -> list[pa.Array]:
+def portions(texts: pa.Array, most_bytes: int = 2_000_000) -> list[pa.Array]:
     """A string array in slices of about ``most_bytes``; null becomes empty, and a longer text has a slice of its own."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
