@@ -28,7 +28,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares at least 0.8 of its runs of five words."""
-    dropped = minhash.near_duplicates(docs).filter(~F.col("kept")).select("doc_id")
+    # written first: Spark then knows how many ids there are, and need not shuffle the texts if they are few
+    dropped = stored(minhash.near_duplicates(docs).filter(~F.col("kept")).select("doc_id"), "pipeline-dropped")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -18,7 +18,7 @@ _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(1).integers(0, 2**64, 256, dtype=np.uint64)
 _BYTE_CODES[65:91] = _BYTE_CODES[97:123]
 _PLACE_CODES = np.random.default_rng(2).integers(0, 2**64, 64, dtype=np.uint64) | np.uint64(1)
-_PORTION = 1 << 20
+_PORTION = 1 << 18
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
