@@ -27,7 +27,7 @@ LABELLED_ROWS = 20_000
 #: Characters of a string with its context, what class counts lose, the shared distribution's weight, and its discount.
 ORDER, DISCOUNT, SHARED, BACKOFF = 5, 2.5, 20.0, 0.75
 TELLING_WORDS = 3
-_CACHED_WORDS = 200_000
+_CACHED_WORDS, _TEXTS_AT_ONCE = 50_000, 500
 
 
 def words_of(text: Column) -> Column:
@@ -52,14 +52,17 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def differ(texts: pa.Array) -> pa.Array:
-            coded = texts.flatten().dictionary_encode()
-            if len(cached) > _CACHED_WORDS:
-                cached.clear()
-            words = coded.dictionary.to_pylist()
-            cached.update((w, weigh(w)) for w in words if w not in cached)
-            each = np.array([cached[w] for w in words])[coded.indices.to_numpy()] if words else np.zeros(0)
-            ends = np.cumsum(texts.value_lengths().to_numpy())
-            most = [np.sort(x)[-TELLING_WORDS:].sum() / TELLING_WORDS for x in np.split(each, ends[:-1])]
+            most = []
+            for at in range(0, len(texts), _TEXTS_AT_ONCE):
+                part = texts.slice(at, _TEXTS_AT_ONCE)
+                coded = part.flatten().dictionary_encode()
+                if len(cached) > _CACHED_WORDS:
+                    cached.clear()
+                words = coded.dictionary.to_pylist()
+                cached.update((w, weigh(w)) for w in words if w not in cached)
+                each = np.array([cached[w] for w in words])[coded.indices.to_numpy()] if words else np.zeros(0)
+                ends = np.cumsum(part.value_lengths().to_numpy())
+                most += [np.sort(x)[-TELLING_WORDS:].sum() / TELLING_WORDS for x in np.split(each, ends[:-1])]
             return pa.array(most, pa.float64())
 
         return differ(words_of(F.col(text) if isinstance(text, str) else text))
