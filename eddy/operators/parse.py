@@ -81,9 +81,9 @@ def parse_delimited(
     arity_ok = n >= min_fields
     if max_fields is not None:
         arity_ok = arity_ok & (n <= max_fields)
-    error = F.when(~arity_ok, F.lit("field count"))
+    error = F.when(~arity_ok, F.lit("field_count"))
     for f in fields:
-        error = error.when(F.col(f.name).isNull(), F.lit(f"bad {f.name}"))
+        error = error.when(F.col(f.name).isNull(), F.lit(f.name))
     row = F.struct(*[F.col(c) for c in keep], *[F.when(arity_ok, F.col(f.name)).alias(f.name) for f in fields],
                    error.alias("error"))
     # Emitting the row through a one-element inline keeps later filters on ``error`` above this point, so
@@ -98,7 +98,7 @@ def records(parsed: DataFrame) -> DataFrame:
 
 def quarantine(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """Malformed lines with their ids and the reason."""
-    return parsed.filter(F.col("error").isNotNull()).select(*keep, "error")
+    return parsed.filter(F.col("error").isNotNull()).select(*keep, F.col("error").alias("reason"))
 
 
 def drop_header(lines: DataFrame, header: str, value: str = "value", mode: str = "equals") -> DataFrame:

@@ -31,7 +31,7 @@ def parsed_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score lines 'player,score': at least two fields, the score a 32-bit integer once trimmed."""
     lines = feed(spark, tables_dir, "scores").select("line_id", "arrived_at", "value")
     return parse_delimited(
-        lines, ",", [Field("player", 1, "str", trim=True), Field("score", 2, "int", trim=True)], min_fields=2
+        lines, ",", [Field("player", 1, "str", trim=True), Field("score", 2, "int", trim=True)], min_fields=2, count_empty=True
     )
 
 
@@ -43,7 +43,7 @@ def game_score_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def score_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score lines that failed to parse, with the reason."""
+    """Score lines that failed to parse, with the reason: ``field_count`` or ``score``."""
     return quarantine(parsed_scores(spark, tables_dir), ["line_id", "value"])
 
 

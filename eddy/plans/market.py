@@ -111,8 +111,8 @@ def ingest_daily_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Malformed price lines with their line_id and the reason."""
-    return quarantine(parsed_prices(spark, tables_dir), ["line_id", "file_name", "value"])
+    """Malformed price lines with the reason: ``field_count`` or the first field that does not convert."""
+    return quarantine(parsed_prices(spark, tables_dir), ["line_id", "value"])
 
 
 def running_max_adj_close(spark: SparkSession, tables_dir: str) -> DataFrame:
