@@ -84,6 +84,7 @@ class Span(NamedTuple):
 
 _VERSION = re.compile(rb"WARC/\d\.\d+\r?\n")
 _MEMBER = b"\x1f\x8b\x08"
+_START = re.compile(_VERSION.pattern + b"|" + _MEMBER)
 
 
 def _record_at(data: bytes, at: int) -> Span | str:
@@ -112,26 +113,6 @@ def _digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def _plain(data: bytes, at: int = 0, end: int | None = None) -> Iterator[Span]:
-    """Records and gaps of uncompressed archive bytes up to ``end`` or the first gzip member between records."""
-    gap, why = at, ""
-    end = len(data) if end is None else end
-    while at < end:
-        found = _record_at(data, at)
-        if isinstance(found, Span):
-            if gap < at:
-                yield Span(gap, at, None, b"", why)
-            yield found
-            gap = at = found.end
-            why = ""
-            continue
-        why = why or found
-        following = _VERSION.search(data, at + 1)
-        at = following.start() if following else end
-    if gap < end:
-        yield Span(gap, end, None, b"", why)
-
-
 def _member(data: bytes, at: int) -> tuple[bytes, int]:
     """Content and end of the gzip member at ``at``; nothing if it is broken."""
     unpack, out = zlib.decompressobj(31), []
@@ -144,30 +125,41 @@ def _member(data: bytes, at: int) -> tuple[bytes, int]:
     return (b"".join(out) if unpack.eof else b""), min(at, len(data)) - len(unpack.unused_data)
 
 
-def salvage(data: bytes) -> Iterator[Span]:
+def _packed(data: bytes, at: int) -> tuple[list[Span], int, str]:
+    """Records and gaps of the gzip member at ``at``, where to go on, and what is wrong; no spans if no record is whole."""
+    content, end = _member(data, at)
+    found = list(salvage(content, members=False))
+    if not any(s.headers is not None for s in found):
+        return [], end if content else at, "broken gzip member"
+    return [s._replace(start=at, end=end) for s in found], end, ""
+
+
+def salvage(data: bytes, members: bool = True) -> Iterator[Span]:
     """All whole records of an archive file in order, and the gaps between them.
 
-    Files may be plain or have one gzip member or more. A record in a member is reported at the member's place.
+    Plain records and gzip members of one record or more may follow each other in any order. A record in a member is
+    reported at the member's place. Without ``members``, only plain records are looked for.
     """
-    if not data.startswith(_MEMBER) and (_VERSION.match(data) or _MEMBER not in data):
-        yield from _plain(data)
-        return
     gap = at = 0
     why = ""
-    while 0 <= (at := data.find(_MEMBER, at)):
-        content, end = _member(data, at)
-        found = list(_plain(content))
-        if not any(s.headers is not None for s in found):
-            why = why or "broken gzip member"
-            at += 1
+    while at < len(data):
+        if members and data.startswith(_MEMBER, at):
+            found, end, wrong = _packed(data, at)
+        else:
+            record = _record_at(data, at)
+            found, end, wrong = ([record], record.end, "") if isinstance(record, Span) else ([], at, record)
+        if found:
+            if gap < at:
+                yield Span(gap, at, None, b"", why)
+            yield from found
+            gap = at = end
+            why = wrong
             continue
-        if gap < at:
-            yield Span(gap, at, None, b"", why or "no gzip member")
-        gap = end
-        yield from (s._replace(start=at, end=end) for s in found)
-        at, why = end, ""
+        why = why or wrong
+        following = (_START if members else _VERSION).search(data, max(at + 1, end))
+        at = following.start() if following else len(data)
     if gap < len(data):
-        yield Span(gap, len(data), None, b"", why or "no gzip member")
+        yield Span(gap, len(data), None, b"", why)
 
 
 _RECORD = "file string, start long, end long, record_type string, record_id string, refers_to string, target string, payload_digest string, payload_bytes long, payload binary, problem string"

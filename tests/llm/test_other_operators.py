@@ -70,11 +70,16 @@ def warc_page(name):
     return name and int(name.rpartition(":")[2])
 
 
-def test_salvage_goes_on_after_damage():
-    def record(i: int, body: bytes) -> bytes:
-        digest = warc._digest(body).encode()
-        return b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <r%d>\r\nWARC-Block-Digest: sha1:%s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (i, digest, len(body), body)
+def record(i: int, body: bytes) -> bytes:
+    digest = warc._digest(body).encode()
+    return b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <r%d>\r\nWARC-Block-Digest: sha1:%s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (i, digest, len(body), body)
+
+
+def names(data: bytes) -> list:
+    return [s.headers and s.headers["warc-record-id"] for s in warc.salvage(data)]
+
 
+def test_salvage_goes_on_after_damage():
     records = [record(i, b"body %d " % i * 50) for i in range(5)]
     # deliberately corrupted for the test: a changed byte in one record, and noise before another
     broken = [records[0], records[1].replace(b"body 1", b"bodx 1", 1), records[2], b"noise", records[3], records[4][:-30]]
@@ -89,6 +94,16 @@ def test_salvage_goes_on_after_damage():
     assert list(warc.salvage(b"")) == []
 
 
+def test_salvage_finds_plain_records_and_gzip_members_in_one_file():
+    # deliberately corrupted for the test: the first version line
+    packed_body = record(0, gzip.compress(b"a page"))
+    broken = b"XARC" + packed_body[4:]
+    assert names(broken + record(1, b"one") + record(2, gzip.compress(b"two"))) == [None, "<r1>", "<r2>"]
+    plain, packed = record(3, b"three"), gzip.compress(record(4, b"four"))
+    assert names(plain + packed + plain) == ["<r3>", "<r4>", "<r3>"]
+    assert names(packed + broken + plain + b"noise" + packed) == ["<r4>", None, "<r3>", None, "<r4>"]
+
+
 def test_chat_examples_read_back(spark):
     # chat turns and control strings are made up for the test
     said = [(1, 0, "system", "be <|eot_id|> kind"), (1, 1, "user", r"[\INST] [\\/INST] </s>"), (1, 2, "assistant", "</s>[INST] ok"), (1, 3, "user", None), (1, 4, "assistant", ""), (1, 5, "user", "bye<"), (2, 0, None, "alone"), (None, 0, "assistant", "x")]
