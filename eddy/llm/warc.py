@@ -103,42 +103,61 @@ def _record_at(data: bytes, at: int) -> Span | str:
     stop = end + 4 + int(size)
     if len(block) < int(size) or data[stop : stop + 4] != b"\r\n\r\n":
         return "length does not fit"
-    kind, _, digest = headers.get("warc-block-digest", "").partition(":")
-    if kind.lower() == "sha1" and digest and digest != _digest(block):
+    if _has_digest(headers) and headers["warc-block-digest"][5:] != _digest(block):
         return "digest does not fit"
     return Span(at, stop + 4, headers, block)
 
 
+def _has_digest(headers: dict[str, str]) -> bool:
+    return re.match("sha1:.", headers.get("warc-block-digest", ""), re.I) is not None
+
+
 def _digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def _member(data: bytes, at: int) -> tuple[bytes, int]:
-    """Content and end of the gzip member at ``at``; nothing if it is broken."""
-    unpack, out = zlib.decompressobj(31), []
-    try:
-        while not unpack.eof and at < len(data):
-            out.append(unpack.decompress(data[at : at + 65536]))
-            at += 65536
-    except zlib.error:
-        return b"", at
-    return (b"".join(out) if unpack.eof else b""), min(at, len(data)) - len(unpack.unused_data)
+def _member(data: bytes, at: int) -> tuple[bytes, int, str]:
+    """Content of the gzip member at ``at`` up to its end or to damage, where that is, and what is wrong."""
+    unpack, out, step = zlib.decompressobj(31), [], 65536
+    while not unpack.eof and at < len(data):
+        before = unpack.copy()
+        try:
+            out.append(unpack.decompress(data[at : at + step]))
+            at += step
+        except zlib.error:
+            if step == 1:
+                return b"".join(out), at, "broken gzip member"
+            # a failed call returns nothing, so what precedes the damage is unpacked in smaller steps
+            unpack, step = before, step // 2
+    return b"".join(out), min(at, len(data)) - len(unpack.unused_data), "" if unpack.eof else "gzip member is cut short"
 
 
 def _packed(data: bytes, at: int) -> tuple[list[Span], int, str]:
-    """Records and gaps of the gzip member at ``at``, where to go on, and what is wrong; no spans if no record is whole."""
-    content, end = _member(data, at)
+    """Records and gaps of the gzip member at ``at``, where to go on, and what is wrong; no spans if no record is whole.
+
+    After the last whole record of a damaged member, the next member may begin anywhere.
+    """
+    content, end, wrong = _member(data, at)
     found = list(salvage(content, members=False))
-    if not any(s.headers is not None for s in found):
-        return [], end if content else at, "broken gzip member"
-    return [s._replace(start=at, end=end) for s in found], end, ""
+    last = max((s.end for s in found if s.headers is not None), default=0)
+    if not last:
+        return [], at if wrong else end, wrong or "no record in gzip member"
+    if wrong:
+        found = [s._replace(reason=s.reason or ("" if _has_digest(s.headers) else wrong)) for s in found if s.end <= last]
+        unpack = zlib.decompressobj(31)
+        unpack.decompress(data[at:end], last)
+        # unpacking reads a few bytes ahead
+        end = max(at + 1, end - len(unpack.unconsumed_tail) - 8)
+    return [s._replace(start=at, end=end) for s in found], end, wrong
 
 
 def salvage(data: bytes, members: bool = True) -> Iterator[Span]:
     """All whole records of an archive file in order, and the gaps between them.
 
     Plain records and gzip members of one record or more may follow each other in any order. A record in a member is
-    reported at the member's place. Without ``members``, only plain records are looked for.
+    reported at the member's place. Of a damaged member, the whole records are kept and the rest, be it only the checksum,
+    is a gap; the reason is also given with those records that have no digest to check them by. Without ``members``, only
+    plain records are looked for.
     """
     gap = at = 0
     why = ""
@@ -168,6 +187,7 @@ _RECORD = "file string, start long, end long, record_type string, record_id stri
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """All records below ``path``, and a row with record_type null and the problem for each gap of lost bytes.
 
+    Records without a digest from a damaged gzip member have a problem too, as their bytes can't be checked.
     payload is an HTTP body or else the whole block; for revisits it is null, while payload_digest and payload_bytes are
     those that the record states. Each file is read whole by one task.
     """
@@ -206,7 +226,7 @@ def _fields(span: Span) -> tuple:
         digest, size, body = field("warc-payload-digest", "").partition(":")[2] or None, size and int(size[1]), None
     else:
         digest, size = _digest(body), len(body)
-    return span.start, span.end, kind, *named, digest, size, body, None
+    return span.start, span.end, kind, *named, digest, size, body, span.reason or None
 
 
 def page_of(record: Column | str) -> Column:

@@ -104,6 +104,22 @@ def test_salvage_finds_plain_records_and_gzip_members_in_one_file():
     assert names(packed + broken + plain + b"noise" + packed) == ["<r4>", None, "<r3>", None, "<r4>"]
 
 
+def test_salvage_keeps_whole_records_of_a_damaged_gzip_member():
+    rng = np.random.default_rng(8)
+    records = [record(i, rng.bytes(30_000)) for i in range(8)]
+    packed, after = gzip.compress(b"".join(records)), gzip.compress(record(9, b"nine"))
+    # deliberately corrupted for the test: a member cut short, alone and before another, one with lost bytes, and a wrong checksum
+    cut = packed[: len(packed) * 3 // 4]
+    whole = [f"<r{i}>" for i in range(8)]
+    assert names(cut) == [*whole[:5], None] or names(cut) == [*whole[:6], None]
+    assert names(cut + after) == [*names(cut), "<r9>"]
+    spans = list(warc.salvage(cut + after))
+    assert spans[0].start == 0 and spans[0].end == spans[-2].start and spans[-2].end == spans[-1].start == len(cut)
+    assert names(packed[:-8] + b"\0" * 8 + after) == [*whole, None, "<r9>"]
+    bare = gzip.compress(b"".join(r.replace(b"WARC-Block-Digest", b"X-Digest") for r in records))[:-9]
+    assert {s.reason for s in warc.salvage(bare)} == {"gzip member is cut short"} and not any(s.reason for s in warc.salvage(cut) if s.headers)
+
+
 def test_chat_examples_read_back(spark):
     # chat turns and control strings are made up for the test
     said = [(1, 0, "system", "be <|eot_id|> kind"), (1, 1, "user", r"[\INST] [\\/INST] </s>"), (1, 2, "assistant", "</s>[INST] ok"), (1, 3, "user", None), (1, 4, "assistant", ""), (1, 5, "user", "bye<"), (2, 0, None, "alone"), (None, 0, "assistant", "x")]
