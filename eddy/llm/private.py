@@ -1,7 +1,7 @@
 """Personal data in texts: fixed patterns as seeds, and identifiers found by the words that introduce them.
 
 Emails, IP addresses, card numbers and phone numbers are matched by pattern. The two words before each match are a lexical
-pattern. Patterns and the identifiers that they introduce form a graph, scored in turns: a pattern is as sure as the mean
+pattern, or the one word that follows a line start or punctuation, as in "Tel: ". Patterns and the identifiers that they introduce form a graph, scored in turns: a pattern is as sure as the mean
 of its distinct identifiers, an identifier as sure as its best pattern, and seeds are certain. Patterns that end up above
 a threshold, with seeds of their own, also mark the identifiers that no fixed pattern knows. All steps are built-in Spark
 functions.
@@ -22,8 +22,12 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-#: A word with a digit in it, which may be an identifier.
-WORD = r"(?<![A-Za-z0-9_-])[A-Za-z_-]*+[0-9][A-Za-z0-9_-]*+"
+_BRACKET, _GROUP = r"\([0-9]++\)(?=[ .-]?[0-9])", r"[0-9]++(?:-[0-9]++)*+(?![A-Za-z_])"
+#: A word with a digit in it and the groups of digits joined to it, which may be an identifier. The longest account numbers
+#: are written in nine groups; more than that is a list of numbers.
+WORD = rf"(?:{_BRACKET}|(?<![A-Za-z0-9_-])[A-Za-z_-]*+[0-9][A-Za-z0-9_-]*+)(?:[ .]?{_BRACKET}|(?<=\))[ .-]?{_GROUP}|[ .]{_GROUP}){{0,8}}+"
+#: Words of one line that introduce what follows.
+BEFORE = r"(\p{L}+\h+\p{L}+|(?<=[\r\n\p{P}\p{S}&&[^'’]]\h{0,9})\p{L}+)\s*[:=#]?\s*[\"'(]?$"
 KINDS = ("email", "ip", "card", "phone", "context")
 
 ROUNDS, LEAST_SEEDS, LEAST_SCORE = 3, 3, 0.5
@@ -32,7 +36,7 @@ _SPANS = "array<struct<kind:string,start:int,end:int,value:string,before:string>
 
 
 def _matches(text: Column, kind: str, pattern: str, hint: Column, valid: Callable[[Column, Column], Column]) -> Column:
-    """Matches with their place in code points and the two words before them, if ``valid`` of value and words."""
+    """Matches with their place in code points and the words before them, if ``valid`` of value and words."""
     # what lies between matches gives their places
     between, found = F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(between.alias("gap"), found.alias("value"))
@@ -40,7 +44,9 @@ def _matches(text: Column, kind: str, pattern: str, hint: Column, valid: Callabl
     def step(state: Column, x: Column) -> Column:
         start = state["at"] + F.length(x["gap"])
         end = start + F.length(x["value"])
-        before = F.lower(F.regexp_extract(F.substring(x["gap"], -60, 60), r"(\p{L}+\s+\p{L}+)\s*[:=#]?\s*[\"'(]?$", 1))
+        # a text starts like a line
+        gap = F.concat(F.when(state["at"] == 0, "\n").otherwise(""), x["gap"])
+        before = F.lower(F.regexp_extract(F.substring(gap, -60, 60), BEFORE, 1))
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), x["value"].alias("value"), before.alias("before"))
         out = F.when(x["value"].isNotNull() & valid(x["value"], before), F.concat(state["out"], F.array(span))).otherwise(state["out"])
         return F.struct(F.coalesce(end, start).alias("at"), out.alias("out"))
@@ -72,6 +78,15 @@ def _row(id_col: str, text_col: str) -> list[Column]:
     return [F.col(id_col).alias("id"), F.xxhash64(text_col).alias("row")]
 
 
+def _before_known(word: Column) -> Column:
+    """``word`` up to where a span of the column ``known`` starts in it."""
+    inside = F.filter("known", lambda k: (word["start"] < k["start"]) & (k["start"] < word["end"]))
+    stop = F.array_min(F.transform(inside, lambda k: k["start"]))
+    value = F.regexp_replace(F.substring(word["value"], F.lit(1), stop - word["start"]), "[^A-Za-z0-9)]+$", "")
+    cut = F.struct(word["kind"].alias("kind"), word["start"].alias("start"), (word["start"] + F.length(value)).alias("end"), value.alias("value"), word["before"].alias("before"))
+    return F.when(stop.isNull(), word).otherwise(cut)
+
+
 def private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row (id, row, spans) for each row of ``docs``; row is a hash of the text.
 
@@ -83,8 +98,8 @@ def private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     likely = lambda value, before: (F.length(value) >= 5) & (F.length(_digits(value)) >= 3) & (before != "")
     words = _matches(text, "context", WORD, text.rlike("[0-9]"), likely)
     found = docs.select(*_row(id_col, text_col), known_spans(text).alias("known"), words.alias("words"))
-    apart = lambda w: ~F.exists("known", lambda k: (k["start"] < w["end"]) & (w["start"] < k["end"]))
-    found = stored(found.withColumn("words", F.filter("words", apart)), "private-spans")
+    apart = lambda w: likely(w["value"], w["before"]) & ~F.exists("known", lambda k: (k["start"] < w["end"]) & (w["start"] < k["end"]))
+    found = stored(found.withColumn("words", F.filter(F.transform("words", _before_known), apart)), "private-spans")
 
     marked = found.select("id", "row", F.explode("words").alias("w")).join(_sure_patterns(found), F.col("w.before") == F.col("pattern"))
     more = marked.groupBy(F.col("id").alias("of"), F.col("row").alias("of_row")).agg(F.sort_array(F.collect_set("w")).alias("more"))

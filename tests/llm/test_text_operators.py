@@ -131,6 +131,28 @@ def test_private_data_by_pattern_and_by_context(spark, odd_docs):
     assert private.private_spans(docs.limit(0)).count() == 0
 
 
+def test_private_data_after_labels_and_in_groups_of_digits(spark):
+    # names, numbers and addresses are made up for the test
+    starts = ["Tel: ", "Ann Smith\nTel: ", "Sales; tel: ", "See you there\nTel: "]
+    seeds = [(i, f"{starts[i % 4]}+1 (20{i}) 555-010{i}, my number is +1 (30{i}) 555-010{i}.") for i in range(8)]
+    texts = {
+        "Tel: 0171 234567": ["0171 234567"],
+        "Office\nTel: (0171) 234-567, room 12": ["(0171) 234-567"],
+        "my number is 01712 34567 or so": ["01712 34567"],
+        "my number is 0171.234.567. 12 of us": ["0171.234.567"],
+        "my number is 0171 (234) 567 (home)": ["0171 (234) 567"],
+        "my number is AB12345 10.0.0.1": ["10.0.0.1", "AB12345"],
+        "my number is 5550199 2nd floor": ["5550199"],
+        "my number is 12 3": [],
+        "a hotel 0171 234567": [],
+        "15 tel 0171 234567": [],
+    }
+    docs = spark.createDataFrame(seeds + [(100 + i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.id: [s.value for s in r.spans] for r in private.private_spans(docs).collect()}
+    assert {t: found[100 + i] for i, t in enumerate(texts)} == texts
+    assert {r.text for r in private.redacted(docs).filter("doc_id in (100, 102)").collect()} == {"Tel: [context]", "my number is [context] or so"}
+
+
 def test_patterns_take_time_in_proportion(spark):
     text = "a" * 300_000 + " " + "1." * 20_000 + "a@" + "b." * 100_000
     rows = spark.createDataFrame([(1, text)], "doc_id long, text string")
