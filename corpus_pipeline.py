@@ -27,10 +27,15 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares at least 0.8 of its runs of five words."""
+    """One row of each group that shares at least 0.8 of its runs of five words."""
+    key = "doc_id"
+    if not docs.groupBy(key).count().filter(F.col(key).isNull() | (F.col("count") > 1)).isEmpty():
+        # ids that are missing or repeated don't tell rows apart; numbers do, once they are written
+        key = "_row"
+        docs = stored(docs.withColumn(key, F.monotonically_increasing_id()), "pipeline-rows")
     # written first: Spark then knows how many ids there are, and need not shuffle the texts if they are few
-    dropped = stored(minhash.near_duplicates(docs).filter(~F.col("kept")).select("doc_id"), "pipeline-dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    dropped = stored(minhash.near_duplicates(docs, key).filter(~F.col("kept")).select(key), "pipeline-dropped")
+    return docs.join(dropped, key, "left_anti").select([c for c in docs.columns if c != "_row"])
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

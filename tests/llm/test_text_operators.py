@@ -12,6 +12,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from eddy.llm import minhash, packing, private, sentencepieces, sharding
 
 
@@ -99,6 +100,17 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs):
     assert minhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_pipeline_keeps_one_row_of_each_group_whatever_the_ids(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(30)) for w in "abc")
+    rows = [(1, one), (1, one), (None, two), (None, two), (3, three), (4, one), (4, "an only text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.text for r in kept.collect()) == sorted([one, two, three, "an only text"])
+    unique = corpus_pipeline.without_near_duplicates(spark, docs.filter("doc_id = 3 or text = 'an only text'"), "")
+    assert unique.count() == 2
+
+
 def test_shards_keep_rows_when_one_is_added(spark):
     rows = spark.range(9000).withColumn("slot", F.lit("old"))
     found = sharding.sharded(rows, "id", [1, 1, 2]).withColumn("grown", sharding.rendezvous_shard("id", [1, 1, 2, 1])).toPandas()
