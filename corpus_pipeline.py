@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.llm import minhash, packing, private, toxicity
+from eddy.llm.names import free_name
 from eddy.session import stored
 from eddy.sources.tables import read_table
 
@@ -23,19 +24,20 @@ TOXIC = 0.3
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model learned from the labelled ones does not take for toxic."""
     model = toxicity.fit(docs, read_table(spark, sf_dir, "labels"))
-    return docs.withColumn("_toxic", model.score("text")).filter(F.col("_toxic") < TOXIC).drop("_toxic")
+    score = free_name(docs, "toxic")
+    return docs.withColumn(score, model.score("text")).filter(F.col(score) < TOXIC).drop(score)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group that shares at least 0.8 of its runs of five words."""
-    key = "doc_id"
+    key, columns = "doc_id", docs.columns
     if not docs.groupBy(key).count().filter(F.col(key).isNull() | (F.col("count") > 1)).isEmpty():
         # ids that are missing or repeated don't tell rows apart; numbers do, once they are written
-        key = "_row"
+        key = free_name(docs, "row")
         docs = stored(docs.withColumn(key, F.monotonically_increasing_id()), "pipeline-rows")
     # written first: Spark then knows how many ids there are, and need not shuffle the texts if they are few
     dropped = stored(minhash.near_duplicates(docs, key).filter(~F.col("kept")).select(key), "pipeline-dropped")
-    return docs.join(dropped, key, "left_anti").select([c for c in docs.columns if c != "_row"])
+    return docs.join(dropped, key, "left_anti").select(columns)
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

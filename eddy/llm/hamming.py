@@ -8,12 +8,14 @@ what is covered. The best k of all tasks are merged in Spark.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 BITS = 64
 #: Queries that are sent to the tasks together, and codes that a task indexes together.
@@ -21,10 +23,32 @@ QUERY_ROWS, INDEX_ROWS = 100_000, 1_000_000
 
 
 def sign_code(vector: Column | str) -> Column:
-    """The signs of a vector's first 64 numbers as a long; null for vectors that are null or hold nulls or non-numbers."""
+    """The signs of a vector's numbers as a long; null for vectors that are null or hold nulls or non-numbers.
+
+    A vector of more than 64 numbers gives the signs of 64 fixed random projections of all of them.
+    """
     vector = F.col(vector) if isinstance(vector, str) else vector
-    bit = lambda x, i: F.when(x.isNull() | F.isnan(x), None).when((x > 0) & (i < BITS), F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long"))
-    return F.aggregate(F.transform(vector, bit), F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
+    bit = lambda x, i: F.when(x.isNull() | F.isnan(x), None).when(x > 0, F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long"))
+    own = F.aggregate(F.transform(vector, bit), F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
+    wide = F.size(vector) > BITS
+    return F.when(wide, _projected_signs(F.when(wide, vector.cast("array<double>")))).otherwise(own)
+
+
+@F.arrow_udf(LongType())
+def _projected_signs(vectors: pa.Array) -> pa.Array:
+    """Signs of 64 projections; null for null vectors and such as hold nulls or non-numbers."""
+    codes = []
+    for vector in vectors:
+        x = vector.values.to_numpy(zero_copy_only=False) if vector.is_valid else np.array([np.nan])
+        signs = x @ _directions(len(x)) > 0
+        codes.append(None if np.isnan(x).any() else int(np.packbits(signs, bitorder="little").view(np.int64)[0]))
+    return pa.array(codes, pa.int64())
+
+
+@cache
+def _directions(width: int) -> np.ndarray:
+    # this generator's numbers are the same in every version of NumPy
+    return np.random.RandomState(width).standard_normal((width, BITS))
 
 
 class MultiIndex:

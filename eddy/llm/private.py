@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eddy.llm.matches import blanked, matches, replaced
+from eddy.llm.names import free_name
 from eddy.session import stored
 
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -23,9 +25,8 @@ IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 _BRACKET, _GROUP = r"\([0-9]++\)(?=[ .-]?[0-9])", r"[0-9]++(?:-[0-9]++)*+(?![A-Za-z_])"
-#: A word with a digit in it and the groups of digits joined to it, which may be an identifier. The longest account numbers
-#: are written in nine groups; more than that is a list of numbers.
-WORD = rf"(?:{_BRACKET}|(?<![A-Za-z0-9_-])[A-Za-z_-]*+[0-9][A-Za-z0-9_-]*+)(?:[ .]?{_BRACKET}|(?<=\))[ .-]?{_GROUP}|[ .]{_GROUP}){{0,8}}+"
+#: A word with a digit in it and all groups of digits joined to it, which may be an identifier.
+WORD = rf"(?:{_BRACKET}|(?<![A-Za-z0-9_-])[A-Za-z_-]*+[0-9][A-Za-z0-9_-]*+)(?:[ .]?{_BRACKET}|(?<=\))[ .-]?{_GROUP}|[ .]{_GROUP})*+"
 #: Words of one line that introduce what follows.
 BEFORE = r"(\p{L}+\h+\p{L}+|(?<=[\r\n\p{P}\p{S}&&[^'’]]\h{0,9})\p{L}+)\s*[:=#]?\s*[\"'(]?$"
 KINDS = ("email", "ip", "card", "phone", "context")
@@ -37,23 +38,15 @@ _SPANS = "array<struct<kind:string,start:int,end:int,value:string,before:string>
 
 def _matches(text: Column, kind: str, pattern: str, hint: Column, valid: Callable[[Column, Column], Column]) -> Column:
     """Matches with their place in code points and the words before them, if ``valid`` of value and words."""
-    # what lies between matches gives their places
-    between, found = F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.arrays_zip(between.alias("gap"), found.alias("value"))
 
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["gap"])
-        end = start + F.length(x["value"])
+    def span(m: Column, i: Column) -> Column:
         # a text starts like a line
-        gap = F.concat(F.when(state["at"] == 0, "\n").otherwise(""), x["gap"])
+        gap = F.concat(F.when(i == 0, "\n").otherwise(""), m["gap"])
         before = F.lower(F.regexp_extract(F.substring(gap, -60, 60), BEFORE, 1))
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), x["value"].alias("value"), before.alias("before"))
-        out = F.when(x["value"].isNotNull() & valid(x["value"], before), F.concat(state["out"], F.array(span))).otherwise(state["out"])
-        return F.struct(F.coalesce(end, start).alias("at"), out.alias("out"))
+        return F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"), before.alias("before"))
 
-    none = F.array().cast(_SPANS)
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("out")), step, lambda state: state["out"])
-    return F.when(hint, spans).otherwise(none)
+    spans = F.filter(F.transform(matches(text, pattern), span), lambda s: valid(s["value"], s["before"]))
+    return F.when(hint, spans).otherwise(F.array().cast(_SPANS))
 
 
 def _digits(value: Column) -> Column:
@@ -78,15 +71,6 @@ def _row(id_col: str, text_col: str) -> list[Column]:
     return [F.col(id_col).alias("id"), F.xxhash64(text_col).alias("row")]
 
 
-def _before_known(word: Column) -> Column:
-    """``word`` up to where a span of the column ``known`` starts in it."""
-    inside = F.filter("known", lambda k: (word["start"] < k["start"]) & (k["start"] < word["end"]))
-    stop = F.array_min(F.transform(inside, lambda k: k["start"]))
-    value = F.regexp_replace(F.substring(word["value"], F.lit(1), stop - word["start"]), "[^A-Za-z0-9)]+$", "")
-    cut = F.struct(word["kind"].alias("kind"), word["start"].alias("start"), (word["start"] + F.length(value)).alias("end"), value.alias("value"), word["before"].alias("before"))
-    return F.when(stop.isNull(), word).otherwise(cut)
-
-
 def private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row (id, row, spans) for each row of ``docs``; row is a hash of the text.
 
@@ -96,10 +80,9 @@ def private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     likely = lambda value, before: (F.length(value) >= 5) & (F.length(_digits(value)) >= 3) & (before != "")
-    words = _matches(text, "context", WORD, text.rlike("[0-9]"), likely)
-    found = docs.select(*_row(id_col, text_col), known_spans(text).alias("known"), words.alias("words"))
-    apart = lambda w: likely(w["value"], w["before"]) & ~F.exists("known", lambda k: (k["start"] < w["end"]) & (w["start"] < k["end"]))
-    found = stored(found.withColumn("words", F.filter(F.transform("words", _before_known), apart)), "private-spans")
+    found = docs.select(*_row(id_col, text_col), text.alias("text"), known_spans(text).alias("known"))
+    words = _matches(blanked(F.col("text"), F.col("known")), "context", WORD, F.col("text").rlike("[0-9]"), likely)
+    found = stored(found.select("id", "row", "known", words.alias("words")), "private-spans")
 
     marked = found.select("id", "row", F.explode("words").alias("w")).join(_sure_patterns(found), F.col("w.before") == F.col("pattern"))
     more = marked.groupBy(F.col("id").alias("of"), F.col("row").alias("of_row")).agg(F.sort_array(F.collect_set("w")).alias("more"))
@@ -114,19 +97,12 @@ def redacted(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     """
     spans = private_spans(docs, id_col, text_col).filter(F.size("spans") > 0).dropDuplicates(["id", "row"])
     cut = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
-    spans = spans.select(F.col("id").alias("_id"), F.col("row").alias("_row"), F.array_sort(cut).alias("_spans"))
-
-    def step(state: Column, s: Column) -> Column:
-        kept = F.substring(F.col(text_col), state["at"] + 1, s["start"] - state["at"])
-        new = F.concat(state["out"], F.array(kept, F.concat(F.lit("["), s["kind"], F.lit("]"))))
-        out = F.when(s["start"] >= state["at"], new).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), out.alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    rest = lambda state: F.concat(F.array_join(state["out"], ""), F.substring(F.col(text_col), state["at"] + 1, F.length(text_col)))
-    text = F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(F.aggregate("_spans", start, step, rest))
-    met = docs.join(spans, (F.xxhash64(text_col) == F.col("_row")) & F.col(id_col).eqNullSafe(F.col("_id")), "left")
-    return met.withColumn(text_col, text).select(docs.columns)
+    of = {c: free_name(docs, c) for c in ("id", "row", "spans")}
+    spans = spans.select(F.col("id").alias(of["id"]), F.col("row").alias(of["row"]), F.array_sort(cut).alias(of["spans"]))
+
+    text = replaced(F.col(text_col), F.col(of["spans"]), "if(s.`start` >= reach, concat('[', s.kind, ']'), '')")
+    met = docs.join(spans, (F.xxhash64(text_col) == F.col(of["row"])) & F.col(id_col).eqNullSafe(F.col(of["id"])), "left")
+    return met.withColumn(text_col, F.when(F.col(of["spans"]).isNull(), F.col(text_col)).otherwise(text)).select(docs.columns)
 
 
 def _sure_patterns(found: DataFrame) -> DataFrame:

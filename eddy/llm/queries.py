@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import chat, hamming, minhash, packing, private, sentencepieces, sharding, toxicity, vectors, warc
+from eddy.llm import audit, chat, credentials, hamming, minhash, packing, private, ranking, sentencepieces, sharding, toxicity, vectors, warc
 from eddy.llm.chunks import bound_batches
-from eddy.session import run_dir
+from eddy.session import run_dir, stored
 from eddy.sources.tables import read_table
 
 
@@ -89,12 +89,41 @@ def read_back_examples(conversations: DataFrame) -> DataFrame:
 def private_document_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data in every document: counts by kind, the places of all spans and a digest of the fixed patterns' ones."""
     found = private.private_spans(read_table(spark, sf_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), *_span_digests(private.KINDS, "context"))
+
+
+def _span_digests(kinds: tuple[str, ...], learned: str) -> list[Column]:
+    """Counts of spans by kind, a digest of the places of all but the learned ones, and all places."""
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
-    fixed = F.filter("spans", lambda s: s["kind"] != "context")
-    return found.select(
-        F.col("id").alias("doc_id"), *map(count, private.KINDS), F.sha2(places(fixed), 256).alias("base_sha256"), places(F.col("spans")).alias("spans")
-    )
+    fixed = F.filter("spans", lambda s: s["kind"] != learned)
+    return [*map(count, kinds), F.sha2(places(fixed), 256).alias("base_sha256"), places(F.col("spans")).alias("spans")]
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in every document, with how many are live and how many are copied widely.
+
+    A source is an owner, and its documents of one language are a repository.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    found = credentials.secret_spans(docs, repository=F.concat_ws("/", "source", "lang"), owner="source")
+    state = lambda s: F.size(F.filter("spans", lambda x: x["state"] == s)).cast("long").alias(f"n_{s}")
+    return found.select(F.col("id").alias("doc_id"), *_span_digests(credentials.KINDS, "word"), state("live"), state("copied"))
+
+
+def document_filter_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five filters remove from each source, in all 120 orders: A short, B repetitive, C capitals, D signs, E repeated texts."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", F.col("source").alias("part"), F.sha2(text, 256).alias("digest"), *(c.alias(n) for n, c in audit.text_failures(text).items()))
+    marks = read_table(spark, sf_dir, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    rows = audit.repeated(stored(docs, "audit-failures"), "doc_id", "digest").join(marks, "doc_id", "left")
+    return audit.filter_interactions(rows, dict(zip("ABCDE", ("short", "repetitive", "capitals", "signs", "repeated"), strict=True)))
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    found = ranking.best_matches(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eddy.llm.names import free_name
+
 #: Rows that one task numbers at a time.
 BLOCK_ROWS = 20_000
 
@@ -33,10 +35,10 @@ def sharded(rows: DataFrame, key: str, weights: Sequence[float], shard: str = "s
     """
     blocks = max(1, math.ceil(rows.count() / (BLOCK_ROWS * len(weights))))
     placed = rows.drop(slot).withColumn(shard, rendezvous_shard(key, weights))
-    placed = placed.withColumn("_block", F.pmod(F.xxhash64(key, F.lit("block")), F.lit(blocks)).cast("int"))
-    sizes = placed.groupBy(F.col(shard).alias("_shard"), F.col("_block").alias("_of")).agg(F.count(F.lit(1)).alias("_rows"))
-    before = F.sum("_rows").over(Window.partitionBy("_shard").orderBy("_of")) - F.col("_rows")
-    sizes = sizes.select("_shard", "_of", before.alias("_before"))
-    within = F.row_number().over(Window.partitionBy(shard, "_block").orderBy(key)) - 1
-    numbered = placed.withColumn("_within", within).join(sizes, (F.col(shard) == F.col("_shard")) & (F.col("_block") == F.col("_of")))
-    return numbered.withColumn(slot, F.col("_before") + F.col("_within")).drop("_shard", "_of", "_block", "_before", "_within")
+    block, within, size, of, of_shard, before = (free_name(placed, c) for c in ("block", "within", "size", "of", "of_shard", "before"))
+    placed = placed.withColumn(block, F.pmod(F.xxhash64(key, F.lit("block")), F.lit(blocks)).cast("int"))
+    sizes = placed.groupBy(F.col(shard).alias(of_shard), F.col(block).alias(of)).agg(F.count(F.lit(1)).alias(size))
+    sizes = sizes.select(of_shard, of, (F.sum(size).over(Window.partitionBy(of_shard).orderBy(of)) - F.col(size)).alias(before))
+    numbered = placed.withColumn(within, F.row_number().over(Window.partitionBy(shard, block).orderBy(key)) - 1)
+    numbered = numbered.join(sizes, (F.col(shard) == F.col(of_shard)) & (F.col(block) == F.col(of)))
+    return numbered.withColumn(slot, F.col(before) + F.col(within)).drop(of_shard, of, block, before, within)

@@ -40,15 +40,19 @@ def write_archives(
     Of pages with equal payloads of at least ``least_revisit_bytes``, the one with the largest id holds the payload and
     the others are revisits of it. A null page is an empty payload; a null address leaves the field out. Rows that repeat
     an id together with its payload hold it each. Pages without an id are named by their payload and hold it too.
+
+    Pages are written by the tasks that read them. Only ids, digests and sizes are shuffled, unless there are so many revisits
+    that Spark finds their table too large to broadcast.
     """
     payload = F.coalesce(F.col("html"), F.lit(""))
     pages = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
     pages = pages.withColumn("digest", base32_sha1(payload.cast("binary")))
     known = stored(pages.select("id", "digest", F.octet_length(payload).alias("bytes")), "payload-digests")
-    files = max(1, -(-(known.agg(F.sum("bytes")).first()[0] or 0) // ARCHIVE_BYTES))
+    size = known.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes")).first()
+    file_rows = max(1, size["rows"] * ARCHIVE_BYTES // max(1, size["bytes"]))
     last = known.filter(f"bytes >= {least_revisit_bytes}").groupBy("digest").agg(F.max("id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    again = known.join(last, "digest").filter("id < first").select("id", "digest", "first").distinct()
-    pages = pages.repartition(files, "id", "digest").join(again.repartition(files, "id", "digest"), ["id", "digest"], "left")
+    again = stored(known.join(last, "digest").filter("id < first").select("id", "digest", "first").distinct(), "revisits")
+    pages = pages.join(again, ["id", "digest"], "left")
 
     name = lambda c: F.coalesce(F.concat(F.lit(_PAGE), c.cast("string")), F.concat(F.lit("urn:sha1:"), F.col("digest")))
     field = lambda key, value: F.coalesce(F.concat(F.lit(f"{key}: "), value, F.lit("\r\n")), F.lit(""))
@@ -69,7 +73,7 @@ def write_archives(
         F.lit("\r\n"), F.col("block"), F.lit("\r\n"),
     )
     # the writer's line separator is the last line end of each record
-    pages.withColumn("block", block).select(record).write.option("lineSep", "\r\n").text(path)
+    pages.withColumn("block", block).select(record).write.option("lineSep", "\r\n").option("maxRecordsPerFile", file_rows).text(path)
 
 
 class Span(NamedTuple):
@@ -85,24 +89,30 @@ class Span(NamedTuple):
 _VERSION = re.compile(rb"WARC/\d\.\d+\r?\n")
 _MEMBER = b"\x1f\x8b\x08"
 _START = re.compile(_VERSION.pattern + b"|" + _MEMBER)
+_FIELD = re.compile(rb"[!#-'*+.0-9A-Z^-z|~-]+[ \t]*:[^\r\n]*(?:\r\n[ \t][^\r\n]*)*\r\n")
 
 
 def _record_at(data: bytes, at: int) -> Span | str:
     """The record that starts at ``at``, or what is wrong there."""
     if not (version := _VERSION.match(data, at)):
         return "no version line"
-    end = data.find(b"\r\n\r\n", version.end() - 2)
-    if end < 0:
+    end = version.end()
+    while field := _FIELD.match(data, end):
+        end = field.end()
+    if not data.startswith(b"\r\n", end):
         return "headers do not end"
+    if _VERSION.search(data, version.end(), end):
+        # a record that breaks off inside a header would take over those of the next one
+        return "version line inside headers"
     lines = re.sub(r"\r\n[ \t]+", " ", data[version.end() : end].decode("utf-8", "replace")).split("\r\n")
     headers = {k.strip().lower(): v.strip() for k, found, v in (x.partition(":") for x in lines) if found}
     size = headers.get("content-length", "")
     if not (size.isascii() and size.isdigit()):
         return "no length"
-    block = data[end + 4 : end + 4 + int(size)]
-    stop = end + 4 + int(size)
-    if len(block) < int(size) or data[stop : stop + 4] != b"\r\n\r\n":
+    stop = end + 2 + int(size)
+    if not data.startswith(b"\r\n\r\n", stop):
         return "length does not fit"
+    block = data[end + 2 : stop]
     if _has_digest(headers) and headers["warc-block-digest"][5:] != _digest(block):
         return "digest does not fit"
     return Span(at, stop + 4, headers, block)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import time
 
 import numpy as np
 import pytest
@@ -76,7 +77,7 @@ def record(i: int, body: bytes) -> bytes:
 
 
 def names(data: bytes) -> list:
-    return [s.headers and s.headers["warc-record-id"] for s in warc.salvage(data)]
+    return [s.headers and s.headers.get("warc-record-id") for s in warc.salvage(data)]
 
 
 def test_salvage_goes_on_after_damage():
@@ -104,6 +105,30 @@ def test_salvage_finds_plain_records_and_gzip_members_in_one_file():
     assert names(packed + broken + plain + b"noise" + packed) == ["<r4>", None, "<r3>", None, "<r4>"]
 
 
+def test_salvage_recovers_every_intact_record():
+    # deliberately corrupted for the test: bytes lost, changed or added at random places, headers included
+    rng = np.random.default_rng(12)
+    for _ in range(400):
+        records = [record(i, rng.bytes(int(rng.integers(0, 300)))) for i in range(12)]
+        data, whole = [], []
+        for i, r in enumerate(records):
+            if rng.random() < 0.4:
+                at, n = int(rng.integers(0, len(r))), int(rng.integers(1, 80))
+                data.append([r[:at] + r[at + n :], r[:at], r[:at] + rng.bytes(n) + r[at + n :], r[:at] + rng.bytes(n) + r[at:]][rng.integers(4)])
+            else:
+                data.append(r)
+                whole.append(f"<r{i}>")
+        found = [n for n in names(b"".join(data)) if n]
+        assert [n for n in found if n in set(whole)] == whole
+
+
+def test_salvage_of_many_broken_version_lines_is_quick():
+    # deliberately corrupted for the test: headers that never end
+    began = time.time()
+    assert names(b"WARC/1.1\r\nContent-Length: 9\r\n" * 100_000 + record(1, b"one")) == [None, "<r1>"]
+    assert time.time() - began < 20
+
+
 def test_salvage_keeps_whole_records_of_a_damaged_gzip_member():
     rng = np.random.default_rng(8)
     records = [record(i, rng.bytes(30_000)) for i in range(8)]
