@@ -14,6 +14,7 @@ from eddy.operators.running import running_average, running_sum
 from eddy.operators.scan import id_bucket
 from eddy.operators.windows import gap_sessions, tumbling
 from eddy.sources.tables import read_table
+from eddy.streaming.payroll import department_lines, payroll, salary_lines, start_matching
 
 STUDENT_HEADER = "id,name,physics,chemistry,math,english,biology,history"
 USED_CAR_HEADER = "brand,model,year,price,miles"
@@ -86,7 +87,7 @@ SELECT line_id, player, score, player || ',' || CAST(score AS VARCHAR) AS value
 def running_view_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running mean of view seconds per page over 'page,seconds' lines."""
     lines = feed(spark, tables_dir, "views").select("line_id", "value")
-    parsed = parse_delimited(lines, ",", [Field("page", 1), Field("seconds", 2, "decimal", True)], 2, 2)
+    parsed = parse_delimited(lines, ",", [Field("page", 1), Field("seconds", 2, "decimal", True)], 2, 2, count_empty=True)
     out = running_average(records(parsed), ["page"], ["line_id"], id_bucket("line_id"), "seconds", "avg_value")
     return out.select("line_id", "page", "avg_value")
 
@@ -94,7 +95,7 @@ def running_view_average(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_view_session_max(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maximum view value per user and page per arrival-time session (gap 10 s, exactly 10 s joins)."""
     lines = feed(spark, tables_dir, "pageviews").select("line_id", "arrived_at", "value")
-    parsed = parse_delimited(lines, " ", [Field("user", 1), Field("page", 2), Field("view", 3, "decimal")], 3, 3)
+    parsed = parse_delimited(lines, " ", [Field("user", 1), Field("page", 2), Field("view", 3, "decimal")], 3, 3, count_empty=True)
     out = gap_sessions(
         records(parsed), ["user", "page"], "arrived_at", "line_id", 10, joins_at_gap=True,
         aggs=[F.max("view").alias("max_value")],
@@ -106,24 +107,15 @@ def page_view_session_max(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def salary_department_window_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Salary and department lines with equal names inside one 30-second arrival window."""
-    sal = records(parse_delimited(
-        feed(spark, tables_dir, "salaries").select("line_id", "arrived_at", "value"), " ",
-        [Field("name", 1), Field("salary", 2)], 2, 2,
-    )).select(F.col("line_id").alias("salary_line_id"), F.col("arrived_at").alias("__ts_s"), "name", "salary")
-    dep = records(parse_delimited(
-        feed(spark, tables_dir, "departments").select("line_id", "arrived_at", "value"), " ",
-        [Field("name", 1), Field("dept", 2)], 2, 2,
-    )).select(F.col("line_id").alias("dept_line_id"), F.col("arrived_at").alias("__ts_d"), "name", "dept")
+    sal = salary_lines(feed(spark, tables_dir, "salaries")).withColumnRenamed("arrived_at", "__ts_s")
+    dep = department_lines(feed(spark, tables_dir, "departments")).withColumnRenamed("arrived_at", "__ts_d")
     out = window_join(sal, dep, "__ts_s", "__ts_d", "30 seconds", ["name"])
     return out.select("window_start", "salary_line_id", "dept_line_id", "name", "salary", "dept")
 
 
 SALARY_DEPARTMENT_WINDOW_JOIN_SQL = """
 WITH l AS (
-  SELECT line_id, source, arrived_at,
-         CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
-              ELSE string_split(rtrim(value, ' '), ' ') END AS t
-  FROM feed_lines WHERE source IN ('salaries', 'departments')
+  SELECT line_id, source, arrived_at, string_split(value, ' ') AS t FROM feed_lines WHERE source IN ('salaries', 'departments')
 ), s AS (SELECT * FROM l WHERE source = 'salaries' AND len(t) = 2),
 d AS (SELECT * FROM l WHERE source = 'departments' AND len(t) = 2)
 SELECT make_timestamp(CAST(floor(epoch_us(s.arrived_at) / 30000000) * 30000000 AS BIGINT)) AS window_start,
@@ -133,15 +125,35 @@ FROM s JOIN d ON s.t[1] = d.t[1]
 """
 
 
+def department_payroll(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payroll per department, from salary and department lines that are joined as two streams."""
+    from eddy.session import run_dir
+    from eddy.sources.tables import read_schema, table_path
+    from eddy.streaming.jobs import file_stream, run_available
+
+    out = run_dir(spark, "payroll")
+    topic = lambda source: file_stream(spark, table_path(tables_dir, "feed_lines"), read_schema(spark, tables_dir, "feed_lines")).filter(F.col("source") == source)
+    run_available(start_matching(topic("salaries"), topic("departments"), f"{out}/pairs", f"{out}/checkpoint"))
+    return payroll(spark.read.parquet(f"{out}/pairs"))
+
+
+DEPARTMENT_PAYROLL_SQL = f"""
+WITH j AS ({SALARY_DEPARTMENT_WINDOW_JOIN_SQL}),
+p AS (SELECT DISTINCT dept, salary_line_id, name, TRY_CAST(salary AS INTEGER) AS paid FROM j WHERE regexp_full_match(salary, '[+-]?[0-9]+'))
+SELECT dept, count(*) AS salary_lines, count(DISTINCT name) AS employees, CAST(sum(paid) AS BIGINT) AS total_salary
+FROM p WHERE paid IS NOT NULL GROUP BY dept
+"""
+
+
 def employee_details_window_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal and professional lines with equal ids inside one 10-second arrival window."""
     per = records(parse_delimited(
         feed(spark, tables_dir, "personal").select("line_id", "arrived_at", "value"), ",",
-        [Field("id", 1, "int", True), Field("name", 2, "str", True)], 2, 2,
+        [Field("id", 1, "int", True), Field("name", 2, "str", True)], 2, 2, count_empty=True,
     )).select(F.col("line_id").alias("personal_line_id"), F.col("arrived_at").alias("__ts_p"), "id", "name")
     pro = records(parse_delimited(
         feed(spark, tables_dir, "professional").select("line_id", "arrived_at", "value"), ",",
-        [Field("id", 1, "int", True), Field("role", 2, "str", True), Field("salary", 3, "int", True)], 3, 3,
+        [Field("id", 1, "int", True), Field("role", 2, "str", True), Field("salary", 3, "int", True)], 3, 3, count_empty=True,
     )).select(F.col("line_id").alias("professional_line_id"), F.col("arrived_at").alias("__ts_r"), "id", "role", "salary")
     out = window_join(per, pro, "__ts_p", "__ts_r", "10 seconds", ["id"])
     return out.select("window_start", "personal_line_id", "professional_line_id", "id", "name", "role", "salary")
@@ -152,7 +164,7 @@ def employee_details_window_join(spark: SparkSession, tables_dir: str) -> DataFr
 def parsed_students(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = drop_header(feed(spark, tables_dir, "students").select("line_id", "value"), STUDENT_HEADER)
     subjects = [Field(f"s{i}", i, "int") for i in range(3, 9)]
-    return parse_delimited(lines, ",", [Field("name", 2), *subjects], 8, 8)
+    return parse_delimited(lines, ",", [Field("name", 2), *subjects], 8, 8, count_empty=True)
 
 
 def student_total_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,9 +176,8 @@ def student_total_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 STUDENT_TOTAL_SCORES_SQL = """
 WITH l AS (
-  SELECT line_id, string_split(rtrim(value, ','), ',') AS t FROM feed_lines
+  SELECT line_id, string_split(value, ',') AS t FROM feed_lines
   WHERE source = 'students' AND value <> '' AND value <> 'id,name,physics,chemistry,math,english,biology,history'
-    AND rtrim(value, ',') <> ''
 )
 SELECT line_id, t[2] AS name,
        CAST(t[3] AS BIGINT) + CAST(t[4] AS BIGINT) + CAST(t[5] AS BIGINT) + CAST(t[6] AS BIGINT)
@@ -227,7 +238,7 @@ def listing_filter_markup(spark: SparkSession, tables_dir: str, make: str = "Cor
 def parsed_used_cars(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = feed(spark, tables_dir, "used_cars").select("line_id", "value").filter(F.col("value") != USED_CAR_HEADER)
     fields = [Field("brand", 1), Field("model", 2), Field("year", 3), Field("price", 4, "int"), Field("miles", 5, "int")]
-    return parse_delimited(lines, ",", fields, 5, 5)
+    return parse_delimited(lines, ",", fields, 5, 5, count_empty=True)
 
 
 def used_car_brand_count(spark: SparkSession, tables_dir: str, brand: str = "bmw",
@@ -242,8 +253,8 @@ def used_car_brand_count(spark: SparkSession, tables_dir: str, brand: str = "bmw
 
 USED_CAR_BRAND_COUNT_SQL = """
 WITH l AS (
-  SELECT line_id, string_split(rtrim(value, ','), ',') AS t FROM feed_lines
-  WHERE source = 'used_cars' AND value <> 'brand,model,year,price,miles' AND rtrim(value, ',') <> ''
+  SELECT line_id, string_split(value, ',') AS t FROM feed_lines
+  WHERE source = 'used_cars' AND value <> 'brand,model,year,price,miles'
 )
 SELECT line_id, t[1] AS brand, t[2] AS model, t[3] AS year, CAST(t[4] AS INTEGER) AS price, CAST(t[5] AS INTEGER) AS miles
 FROM l WHERE len(t) = 5 AND t[1] = 'bmw'

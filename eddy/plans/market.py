@@ -11,6 +11,7 @@ from eddy.operators.patterns import match_sequences, timed_out_starts
 from eddy.operators.running import count_blocks, rows_since_breach, running_max_first
 from eddy.operators.scan import Running, id_bucket, running
 from eddy.operators.windows import tumbling
+from eddy.session import stored
 from eddy.sources.tables import dedup_by, read_table
 
 PRICE_HEADER = "Date,Open,High,Low,Close,Adj Close,Volume,Name"
@@ -171,7 +172,7 @@ def _momentum_args(start_above: float, mean_above: float) -> dict:
     tags = F.col("tags")
     return dict(
         key="ticker", ts_ms="event_ms", row_id="record_id", price="closing_price",
-        qualifies=F.array_contains(tags, "momentum") & (F.col("closing_price") > F.lit(start_above)),
+        qualifies=F.array_contains(tags, "momentum") & ~F.array_contains(tags, "something more") & (F.col("closing_price") > F.lit(start_above)),
         stop=F.array_contains(tags, "something more"),
         pivot=F.array_contains(tags, "flat"),
         mean_above=mean_above,
@@ -210,3 +211,64 @@ INGEST_TICKS_STREAM_SQL = """
 SELECT DISTINCT tick_id, ticker, make_timestamp(event_ms * 1000) AS event_ts, price, size, venue, received_at
 FROM stock_ticks WHERE price IS NOT NULL
 """
+
+
+def tick_minute_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the tick topic into a table of one-minute bars per symbol, and return the bars."""
+    from eddy.session import run_dir
+    from eddy.sources.tables import read_schema, table_path
+    from eddy.streaming.jobs import file_stream, run_available
+    from eddy.streaming.market import minute_bars, start_minute_bars
+
+    out = run_dir(spark, "minute_bars")
+    source = file_stream(spark, table_path(tables_dir, "stock_ticks"), read_schema(spark, tables_dir, "stock_ticks"))
+    run_available(start_minute_bars(source, out, f"{out}/checkpoint"))
+    return minute_bars(spark, out)
+
+
+TICK_MINUTE_BARS_SQL = """
+WITH t AS (SELECT DISTINCT tick_id, ticker, event_ms, price, size FROM stock_ticks WHERE price IS NOT NULL)
+SELECT make_timestamp(CAST(floor(event_ms / 60000) * 60000000 AS BIGINT)) AS bar_start, ticker,
+       first(price ORDER BY event_ms, tick_id) AS open, max(price) AS high, min(price) AS low,
+       last(price ORDER BY event_ms, tick_id) AS close, CAST(sum(size) AS BIGINT) AS volume,
+       sum(price * size) / nullif(sum(size), 0) AS vwap, count(*) AS n_ticks
+FROM t GROUP BY ALL
+"""
+
+
+# ---- risk ----------------------------------------------------------------------------------------------------
+
+def daily_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(name, date, day, adj_close): one positive adjusted close per symbol and date, the one of the last line."""
+    recs = ingest_daily_prices(spark, tables_dir).filter("adj_close > 0")
+    last = recs.groupBy("name", "date").agg(F.max_by("adj_close", "line_id").alias("adj_close"))
+    return last.select("name", "date", F.unix_date(F.to_date("date")).alias("day"), "adj_close")
+
+
+def symbol_drawdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deepest fall of each symbol from an earlier peak: when it peaked, bottomed out and was made good."""
+    closes = stored(daily_closes(spark, tables_dir), "daily-closes")
+    peaks = running_max_first(closes, ["name"], "day", id_bucket("day", 512), "adj_close", "date", "peak", "peak_date")
+    fall = F.struct((F.col("adj_close") / F.col("peak") - 1).alias("fall"), "day", "date", "peak", "peak_date")
+    worst = peaks.groupBy("name").agg(F.min(fall).alias("w"))
+    after = closes.join(worst, "name").filter((F.col("day") > F.col("w.day")) & (F.col("adj_close") >= F.col("w.peak")))
+    recovered = after.groupBy("name").agg(F.min("date").alias("recovery_date"))
+    fell = lambda c: F.when(F.col("w.fall") < 0, F.col(c))
+    return worst.join(recovered, "name", "left").select(
+        "name", F.col("w.fall").alias("max_drawdown"), fell("w.peak_date").alias("peak_date"), fell("w.date").alias("trough_date"),
+        fell("recovery_date").alias("recovery_date"))
+
+
+def symbol_market_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volatility of each symbol's daily returns, and their beta and correlation with the mean return of all symbols."""
+    closes = running(daily_closes(spark, tables_dir), ["name"], ["day"], id_bucket("day", 512),
+                     [Running("before", "last", F.col("adj_close"), inclusive=False)])
+    returns = stored(closes.filter("before is not null").select("name", "day", (F.col("adj_close") / F.col("before") - 1).alias("own")), "returns")
+    both = returns.join(returns.groupBy("day").agg(F.avg("own").alias("market")), "day")
+    g = both.groupBy("name").agg(
+        F.count("own").alias("n_returns"), F.stddev_samp("own").alias("volatility"), F.covar_pop("own", "market").alias("c"),
+        F.var_pop("market").alias("v"), (F.max("market") > F.min("market")).alias("moves"), (F.max("own") > F.min("own")).alias("varies"))
+    correlation = F.col("c") / F.sqrt("v") / (F.col("volatility") * F.sqrt((F.col("n_returns") - 1) / F.col("n_returns")))
+    return g.filter("n_returns > 1").select(
+        "name", "n_returns", "volatility", F.when(F.col("moves"), F.col("c") / F.col("v")).alias("beta"),
+        F.when(F.col("moves") & F.col("varies"), correlation).alias("correlation"))

@@ -175,3 +175,26 @@ def brand_partition_assignment(spark: SparkSession, tables_dir: str) -> DataFram
     """Topic partition per reading keyed by car: 'Corvan' gets partition 7 of 8 to itself."""
     r = readings(spark, tables_dir).select("reading_id", "car")
     return assign_partition(r, "car", 8, "Corvan").select("reading_id", "car", "partition")
+
+
+def hourly_speeding_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream readings and limit messages into an hourly report of how many readings broke the limit in force."""
+    from eddy.session import run_dir
+    from eddy.sources.tables import read_schema, table_path
+    from eddy.streaming.jobs import file_stream, run_available
+    from eddy.streaming.traffic import current_report, start_speeding_report
+
+    out = run_dir(spark, "speeding_report")
+    topic = lambda name: file_stream(spark, table_path(tables_dir, name), read_schema(spark, tables_dir, name))
+    run_available(start_speeding_report(topic("speed_readings"), topic("speed_limits"), out, f"{out}/checkpoint"))
+    return current_report(spark, out)
+
+
+HOURLY_SPEEDING_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT reading_id, car, speed, event_ts FROM speed_readings WHERE speed IS NOT NULL),
+m AS (SELECT brand, event_ts, arg_max(speed_limit, limit_id) AS speed_limit FROM speed_limits GROUP BY 1, 2),
+j AS (SELECT r.*, coalesce(m.speed_limit, 90) AS lim FROM r ASOF LEFT JOIN m ON r.car = m.brand AND r.event_ts >= m.event_ts)
+SELECT date_trunc('hour', event_ts) AS hour_start, car, count(*) AS readings, count(*) FILTER (speed > lim) AS over_limit,
+       count(*) FILTER (speed > lim) / count(*) AS over_share, max(speed - lim) FILTER (speed > lim) AS worst_excess
+FROM j GROUP BY 1, 2
+"""

@@ -72,7 +72,8 @@ def run_until_idle(query: StreamingQuery, idle_seconds: float = 30.0, poll_secon
         time.sleep(poll_seconds)
         last = query.lastProgress
         done = last["batchId"] if last and last["numInputRows"] else seen
-        if done != seen or query.status["isDataAvailable"]:
+        # a trigger is active while new files are still being listed, too
+        if done != seen or query.status["isDataAvailable"] or query.status["isTriggerActive"]:
             busy, seen = time.time(), done
         if time.time() - busy >= idle_seconds:
             break
@@ -110,7 +111,7 @@ def score_lines_stream(lines: DataFrame) -> DataFrame:
     from eddy.operators.parse import Field, parse_delimited
 
     parsed = parse_delimited(lines.select("line_id", "value"), ",",
-                             [Field("player", 1, "str", True), Field("score", 2, "int", True)], 2, keep=["line_id"])
+                             [Field("player", 1, "str", True), Field("score", 2, "int", True)], 2, keep=["line_id"], count_empty=True)
     return records(parsed)
 
 
@@ -174,8 +175,9 @@ TICK_COLUMNS = ["tick_id", "ticker", "event_ts", "price", "size", "venue", "rece
 def _append_new(batch: DataFrame, path: str, key: str, partition: str) -> None:
     """Append rows whose key is not yet in the table; the anti-join reads only the batch's partitions."""
     spark = batch.sparkSession
+    touched = [r[0] for r in batch.select(partition).distinct().collect()]
     try:
-        existing = spark.read.schema(batch.schema).parquet(path).select(partition, key)
+        existing = spark.read.schema(batch.schema).parquet(path).filter(F.col(partition).isin(touched)).select(partition, key)
         fresh = batch.join(existing, [partition, key], "left_anti")
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
