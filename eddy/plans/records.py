@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.numbers import jtrim
@@ -95,3 +95,29 @@ SELECT row_key, family, qualifier, value, version FROM r WHERE rn = 1
 def census_row_lookup(spark: SparkSession, tables_dir: str, keys: DataFrame) -> DataFrame:
     """Current cells of the given row keys, one row per (row_key, family) with a qualifier -> value map."""
     return C.get_rows(current_census(spark, tables_dir), keys)
+
+
+def census_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which value each cell of the people table held from when until when."""
+    return C.history(census_writes(spark, tables_dir).filter(F.col("family").isin(CENSUS_FAMILIES)))
+
+
+CENSUS_CHANGE_HISTORY_SQL = """
+WITH w AS (SELECT row_key, family, qualifier, version, max(value) AS value FROM census_puts WHERE family IN ('personal', 'professional') GROUP BY ALL),
+l AS (SELECT *, lag(value) OVER c AS was, row_number() OVER c AS rn FROM w WINDOW c AS (PARTITION BY row_key, family, qualifier ORDER BY version))
+SELECT row_key, family, qualifier, version AS valid_from, lead(version) OVER (PARTITION BY row_key, family, qualifier ORDER BY version) AS valid_to, value
+FROM l WHERE rn = 1 OR value IS DISTINCT FROM was
+"""
+
+
+def card_spending_growth(cards: DataFrame) -> DataFrame:
+    """Yearly spending of each series in dollars, and its growth over the year before, from rows as :func:`read_csv` gives them."""
+    rows = cards.select(*[F.coalesce(jtrim(F.col(c)), F.lit("")).alias(c) for c in CARD_COLUMNS]).distinct()
+    value = _decimal(F.col("Data_value")) * _decimal(F.col("Magnitude"))
+    rows = rows.filter((F.col("UNITS") == "Dollars") & F.col("Period").rlike(r"^[0-9]{4}\.[0-9]{2}$"))
+    years = rows.select("Series_reference", F.substring("Period", 1, 4).cast("int").alias("year"), value.alias("value")).filter("value is not null")
+    years = years.groupBy("Series_reference", "year").agg(F.count("value").alias("n_values"), F.sum("value").alias("total_value"))
+    series = Window.partitionBy("Series_reference").orderBy("year")
+    previous = F.when(F.lag("year").over(series) == F.col("year") - 1, F.lag("total_value").over(series))
+    growth = F.try_divide(F.col("total_value") - previous, previous) * 100
+    return years.select("Series_reference", "year", "n_values", "total_value", growth.alias("growth_pct"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy.functions import posts as P
@@ -11,6 +11,7 @@ from eddy.operators.running import running_count
 from eddy.operators.scan import id_bucket
 from eddy.operators.sketches import estimate_counts
 from eddy.operators.windows import tumbling
+from eddy.session import stored
 from eddy.sources.tables import dedup_by, read_table
 from eddy.sources.topics import read_topic, read_topics
 
@@ -129,3 +130,52 @@ def approx_hashtag_counts(spark: SparkSession, tables_dir: str, eps: float = 0.0
     """Count-min estimates of hashtag occurrences over all matching tweet topics."""
     tags = hashtag_rows(merged_posts(spark, tables_dir))
     return estimate_counts(tags, "hashtag", eps, delta)
+
+
+def trending_hashtags(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` hashtags of each day whose use rose most since the day before.
+
+    A day's uses are also counted as those before the next day's, in the same aggregate. Spark keeps the best ``k`` of each task
+    before it brings a day's hashtags together.
+    """
+    p = merged_posts(spark, tables_dir).select(F.to_date("ingest_ts").alias("day"), F.explode(P.hashtags(F.col("text"))).alias("hashtag"))
+    used = p.groupBy("day", "hashtag").agg(F.count(F.lit(1)).alias("n"))
+    both = F.array(F.struct("day", F.col("n"), F.lit(0).cast("long").alias("n_before")), F.struct(F.date_add("day", 1).alias("day"), F.lit(0).cast("long").alias("n"), F.col("n").alias("n_before")))
+    days = used.select("hashtag", F.inline(both)).groupBy("day", "hashtag").agg(F.sum("n").alias("n"), F.sum("n_before").alias("n_before")).filter("n > 0")
+    risen = days.withColumn("rise", F.col("n") - F.col("n_before"))
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("rise"), F.desc("n"), "hashtag"))
+    return risen.withColumn("rank", rank).filter(F.col("rank") <= k).select("day", "rank", "hashtag", "n", "n_before", "rise")
+
+
+TRENDING_HASHTAGS_SQL = """
+WITH r AS (SELECT DISTINCT msg_id, ingest_ts, value FROM tweet_records WHERE regexp_full_match(topic, 'random[-a-z0-9]*tweets')),
+j AS (SELECT ingest_ts, try_cast(value AS JSON) AS v FROM r),
+h AS (SELECT CAST(ingest_ts AS DATE) AS day, unnest(regexp_extract_all(v ->> 'text', '#[A-Za-z0-9_]+')) AS hashtag FROM j
+      WHERE json_type(v) = 'OBJECT' AND json_exists(v, '$.user') AND json_type(v, '$.text') = 'VARCHAR'),
+c AS (SELECT day, hashtag, count(*) AS n FROM h GROUP BY 1, 2),
+d AS (SELECT c.day, c.hashtag, c.n, coalesce(b.n, 0) AS n_before, c.n - coalesce(b.n, 0) AS rise
+      FROM c LEFT JOIN c b ON b.hashtag = c.hashtag AND b.day = c.day - 1)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY rise DESC, n DESC, hashtag) AS INTEGER) AS rank, hashtag, n, n_before, rise
+FROM d QUALIFY rank <= 10
+"""
+
+
+def search_posts(spark: SparkSession, tables_dir: str, phrases: list[str], k: int = 10) -> DataFrame:
+    """The ``k`` posts that answer each phrase best, by BM25 over space-separated words in lower case.
+
+    Only words of the phrases are counted per post, so what is shuffled grows with their occurrences, not with all words.
+    """
+    words = lambda c: F.array_remove(F.split(F.lower(c), " "), "")
+    asked = spark.createDataFrame([(p,) for p in dict.fromkeys(phrases)], "phrase string").select("phrase", F.explode(F.array_distinct(words(F.col("phrase")))).alias("word"))
+    p = stored(merged_posts(spark, tables_dir).select("msg_id", "text", words(F.col("text")).alias("words")), "posts")
+    size = p.agg(F.count(F.lit(1)).alias("posts"), F.avg(F.size("words")).alias("words")).first()
+    # the phrases are a short list
+    found = p.select("msg_id", F.size("words").alias("d"), F.explode("words").alias("word")).join(F.broadcast(asked.select("word").distinct()), "word")
+    found = found.groupBy("word", "msg_id", "d").agg(F.count(F.lit(1)).alias("f"))
+    held = found.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    rarity = F.log(1 + (size["posts"] - F.col("n") + 0.5) / (F.col("n") + 0.5))
+    part = rarity * F.col("f") / (F.col("f") + 1.2 * (0.25 + 0.75 * F.col("d") / F.lit(size["words"])))
+    scores = found.join(held, "word").join(F.broadcast(asked), "word").groupBy("phrase", "msg_id").agg(F.round(F.sum(part), 6).alias("score"))
+    rank = F.row_number().over(Window.partitionBy("phrase").orderBy(F.desc("score"), "msg_id"))
+    best = scores.withColumn("rank", rank).filter(F.col("rank") <= k)
+    return p.select("msg_id", "text").join(best, "msg_id").select("phrase", "rank", "msg_id", "score", "text")

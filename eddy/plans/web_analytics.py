@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.operators import web as W
+from eddy.session import stored
 from eddy.sources.tables import read_table
 
 TRAIN_RANGE = ("20160801", "20170430")
@@ -188,3 +189,86 @@ SELECT fullVisitorId AS Name, p.v2ProductName AS Product, CAST(trunc(p.localProd
        channelGrouping AS Store
 FROM p
 """
+
+
+# ---- baskets, carts, funnels and channels --------------------------------------------------------------------
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products bought in the same visit, with their lift."""
+    return W.bought_together(stored(W.baskets(sessions(spark, tables_dir)), "baskets"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH h AS (SELECT fullVisitorId, visitId, unnest(hits) AS h FROM web_sessions),
+i AS (SELECT DISTINCT fullVisitorId, visitId, p.v2ProductName AS product
+      FROM (SELECT fullVisitorId, visitId, unnest(h.product) AS p FROM h WHERE h.eCommerceAction.action_type = '6') WHERE p.v2ProductName IS NOT NULL),
+n AS (SELECT product, count(*) AS n FROM i GROUP BY 1),
+t AS (SELECT count(*) AS n FROM (SELECT DISTINCT fullVisitorId, visitId FROM i)),
+b AS (SELECT a.product AS product_a, b.product AS product_b, count(*) AS baskets_both
+      FROM i a JOIN i b ON a.fullVisitorId = b.fullVisitorId AND a.visitId = b.visitId AND a.product < b.product GROUP BY 1, 2)
+SELECT product_a, product_b, baskets_both, x.n AS baskets_a, y.n AS baskets_b, baskets_both * t.n / (x.n * y.n) AS lift
+FROM b JOIN n x ON x.product = product_a JOIN n y ON y.product = product_b, t
+"""
+
+
+def checkout_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many sessions of each channel get as far as each e-commerce step."""
+    return W.checkout_funnel(sessions(spark, tables_dir))
+
+
+CHECKOUT_FUNNEL_SQL = """
+WITH s AS (SELECT channelGrouping, list_max([TRY_CAST(h.eCommerceAction.action_type AS BIGINT) FOR h IN hits
+                  IF regexp_full_match(h.eCommerceAction.action_type, '[0-9]+')]) AS progress FROM web_sessions),
+n AS (SELECT channelGrouping, CAST(step AS INTEGER) AS step, count(*) FILTER (progress >= step) AS sessions
+      FROM s, range(7) r(step) WHERE progress IS NOT NULL GROUP BY 1, 2)
+SELECT channelGrouping, step, sessions, sessions / first_value(sessions) OVER w AS share_of_all,
+       sessions / nullif(lag(sessions) OVER w, 0) AS share_of_previous
+FROM n WINDOW w AS (PARTITION BY channelGrouping ORDER BY step)
+"""
+
+
+def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that visitors left in their cart."""
+    return W.abandoned_carts(sessions(spark, tables_dir))
+
+
+ABANDONED_CARTS_SQL = """
+WITH h AS (SELECT fullVisitorId, visitId, generate_subscripts(hits, 1) AS pos, unnest(hits) AS h FROM web_sessions),
+e AS (SELECT fullVisitorId, visitId, pos, h.eCommerceAction.action_type AS type, unnest(h.product) AS p FROM h WHERE h.eCommerceAction.action_type IN ('3', '4', '6')),
+r AS (SELECT *, row_number() OVER (PARTITION BY fullVisitorId, p.v2ProductName ORDER BY visitId DESC, pos DESC, type DESC) AS rn FROM e WHERE p.v2ProductName IS NOT NULL)
+SELECT fullVisitorId, p.v2ProductName AS product_name, visitId AS last_visit_id FROM r WHERE rn = 1 AND type = '3'
+"""
+
+
+def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the new visitors of each month come back in every later month."""
+    return W.visitor_retention(sessions(spark, tables_dir))
+
+
+VISITOR_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT fullVisitorId, date_trunc('month', strptime(date, '%Y%m%d')) AS month FROM web_sessions WHERE try_strptime(date, '%Y%m%d') IS NOT NULL),
+f AS (SELECT fullVisitorId, min(month) AS first FROM m GROUP BY 1),
+c AS (SELECT first, month, count(*) AS active FROM m JOIN f USING (fullVisitorId) GROUP BY 1, 2),
+g AS (SELECT f.first, n.month, f.cohort_size FROM (SELECT first, active AS cohort_size FROM c WHERE first = month) f
+      JOIN (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM m) n ON n.month >= f.first)
+SELECT strftime(g.first, '%Y%m') AS cohort, CAST(date_diff('month', g.first, g.month) AS INTEGER) AS months_since, cohort_size,
+       coalesce(active, 0) AS active, coalesce(active, 0) / cohort_size AS retention
+FROM g LEFT JOIN c ON c.first = g.first AND c.month = g.month
+"""
+
+
+def channel_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue credited to each marketing channel by first visit, last visit and equal shares."""
+    return W.channel_attribution(sessions(spark, tables_dir))
+
+
+CHANNEL_ATTRIBUTION_SQL = """
+WITH s AS (SELECT row_number() OVER () AS id, fullVisitorId AS v, visitId AS t, channelGrouping AS c,
+                  coalesce(list_sum(flatten([[p.localProductRevenue FOR p IN h.product] FOR h IN hits IF h.product IS NOT NULL])), 0) / 1000000 AS revenue FROM web_sessions),
+p AS (SELECT p.id, p.revenue, s.c, s.t, count(*) OVER (PARTITION BY p.id) AS touches, row_number() OVER (PARTITION BY p.id ORDER BY s.t, s.c) AS place
+      FROM s p JOIN s ON s.v = p.v AND s.t <= p.t WHERE p.revenue <> 0),
+a AS (SELECT c, sum(revenue / touches) AS shared, sum(revenue) FILTER (place = 1) AS first FROM p GROUP BY 1)
+SELECT s.c AS channelGrouping, count(*) FILTER (s.revenue <> 0) AS purchases, coalesce(any_value(a.first), 0) AS first_revenue,
+       sum(s.revenue) AS last_revenue, coalesce(any_value(a.shared), 0) AS shared_revenue
+FROM s LEFT JOIN a ON a.c = s.c GROUP BY 1
+"""

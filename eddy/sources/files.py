@@ -5,13 +5,19 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
     """Replace a CSV folder with the rows of ``df``."""
-    df.write.mode("overwrite").option("header", header).csv(path)
+    df.write.mode("overwrite").option("header", header).option("escape", '"').csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Rows of CSV files that start with a header, every column as text; quotes inside values are doubled."""
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    return spark.read.schema(schema).option("header", True).option("enforceSchema", False).option("escape", '"').csv(path)
 
 
 def _headed(header: str, group: str | None):

@@ -240,6 +240,12 @@ def start_rolling_text(lines: DataFrame, path: str, checkpoint: str, roll: str =
             .option("checkpointLocation", checkpoint).trigger(processingTime=roll).start())
 
 
+def start_high_scores(lines: DataFrame, path: str, checkpoint: str, above: int = 100, roll: str = "2 minutes") -> StreamingQuery:
+    """Score lines above a score, as 'player,score' text lines in files that are started anew every ``roll``."""
+    high = score_lines_stream(lines).filter(F.col("score") > above)
+    return start_rolling_text(high.select(F.concat_ws(",", "player", F.col("score").cast("string")).alias("value")), path, checkpoint, roll)
+
+
 def medal_branches(lines: DataFrame, prefix: str = "Rio", contains: str = "Gold:0") -> DataFrame:
     """Union of the two filtered branches of a medal-line stream (a line matching both appears twice)."""
     a = lines.filter(F.col("value").startswith(prefix)).select(F.lit("prefix").alias("branch"), "value")
