@@ -140,8 +140,3 @@ def running(
     )
     drop = [b, "__ob", *vals, *inside, *[f"__k{j}" for j in range(len(keys))], *[f"__c{i}" for i in range(len(specs))]]
     return out.drop(*drop)
-
-
-def row_number_in(df: DataFrame, keys: list[str], order: list[str], bucket: Column, name: str = "rn") -> DataFrame:
-    """1-based position of each row within its key in ``order``: a running count of rows."""
-    return running(df, keys, order, bucket, [Running(name, "count", F.lit(1))])

@@ -19,8 +19,8 @@ def write_student_totals(totals: DataFrame, path: str, shards: int | None = None
 
 
 def write_char_counts(counts: DataFrame, path: str) -> None:
-    """'char: count' lines."""
-    write_text(counts, path, F.concat(F.col("char"), F.lit(": "), F.col("n").cast("string")))
+    """'char : count' lines."""
+    write_text(counts, path, F.concat(F.col("char"), F.lit(" : "), F.col("n").cast("string")))
 
 
 def write_meter_windows(windows: DataFrame, path: str) -> None:

@@ -84,11 +84,16 @@ SELECT line_id, player, score, player || ',' || CAST(score AS VARCHAR) AS value
 
 # ---- views and page views ------------------------------------------------------------------------------------
 
-def running_view_average(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running mean of view seconds per page over 'page,seconds' lines."""
+def parsed_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """'page,seconds' lines: exactly two fields, the second a decimal number once trimmed."""
     lines = feed(spark, tables_dir, "views").select("line_id", "value")
-    parsed = parse_delimited(lines, ",", [Field("page", 1), Field("seconds", 2, "decimal", True)], 2, 2, count_empty=True)
-    out = running_average(records(parsed), ["page"], ["line_id"], id_bucket("line_id"), "seconds", "avg_value")
+    return parse_delimited(lines, ",", [Field("page", 1), Field("seconds", 2, "decimal", True)], 2, 2, count_empty=True)
+
+
+def running_view_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running mean of view seconds per page."""
+    views = records(parsed_views(spark, tables_dir))
+    out = running_average(views, ["page"], ["line_id"], id_bucket("line_id"), "seconds", "avg_value")
     return out.select("line_id", "page", "avg_value")
 
 

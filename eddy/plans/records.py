@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.numbers import jtrim
-from eddy.session import run_dir, stable_dir
+from eddy.session import stable_dir
 from eddy.sources import cells as C
 from eddy.sources.files import preview, write_csv
 from eddy.sources.jdbc import read_jdbc, write_jdbc
@@ -30,8 +30,7 @@ def enrich_card_values(cards: DataFrame) -> DataFrame:
 def export_card_values(df: DataFrame, csv_path: str, jdbc_url: str | None = None, table: str | None = None,
                        n: int = 5) -> DataFrame:
     """Write the rows to a CSV folder (no header) and, when a database is given, replace a table and read it
-    back; returns an ``n``-row preview of what was written."""
-    df = df.persist()
+    back; shows and returns the first ``n`` rows of what was written. ``df`` is read twice, so it should be a stored table."""
     write_csv(df, csv_path)
     written = df
     if jdbc_url and table:
@@ -39,18 +38,15 @@ def export_card_values(df: DataFrame, csv_path: str, jdbc_url: str | None = None
         written = read_jdbc(df.sparkSession, jdbc_url, table)
     shown = preview(written, n)
     shown.show(n, truncate=False)
-    df.unpersist()
     return shown
 
 
-def card_value_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Card-spending rows with value times magnitude; the export job writes them to a CSV folder."""
-    enriched = enrich_card_values(read_table(spark, tables_dir, "card_transactions"))
-    write_csv(enriched, f"{run_dir(spark, 'card_values')}/csv")
-    return enriched
+def card_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card-spending rows with value times magnitude."""
+    return enrich_card_values(read_table(spark, tables_dir, "card_transactions"))
 
 
-CARD_VALUE_EXPORT_SQL = """
+CARD_VALUES_SQL = """
 SELECT *, CASE WHEN regexp_full_match(trim(Data_value), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
                 AND regexp_full_match(trim(Magnitude), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
                THEN CAST(trim(Data_value) AS DOUBLE) * CAST(trim(Magnitude) AS DOUBLE) END AS total_units_value

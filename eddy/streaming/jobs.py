@@ -23,7 +23,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from eddy.functions import posts as P
 from eddy.operators.parse import records
 from eddy.sources.tables import as_instants
 
@@ -265,8 +264,3 @@ def percent_change_lines(lines: DataFrame) -> DataFrame:
     recs = records(parse_delimited(kept, ",", PRICE_FIELDS, 8, 8, keep=["line_id"]))
     pct = java_round_places(F.try_divide(F.col("close") - F.col("open"), F.col("open")) * 100, 2)
     return recs.select(F.concat_ws(",", "name", "date", pct.cast("string")).alias("value"))
-
-
-def hashtag_topic_records(post_stream: DataFrame, topic: str = "hashtags") -> DataFrame:
-    """Hashtag topic records from a stream of posts."""
-    return post_stream.select(F.lit(topic).alias("topic"), F.explode(P.hashtags(F.col("text"))).alias("value"))

@@ -28,7 +28,7 @@ def test_job_matches_sql(spark, mid_dir, module, name):
 @pytest.mark.parametrize("module,name", [c for c in _cases() if c[1] in {
     "speed_alerts_reset", "over_brand_limit", "brand_session_counts", "game_score_running_totals", "student_total_scores",
     "running_word_count", "numeric_lines", "product_revenue", "session_features", "census_table_upsert",
-    "meter_daily_windows", "merged_tweet_topics", "card_value_export"}])
+    "meter_daily_windows", "merged_tweet_topics", "card_values"}])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, module, name):
     """Nulls, repeated rows and repeated keys."""
     mod = importlib.import_module(f"eddy.plans.{module}")
