@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eddy.operators.scan import Running, running
+from eddy.operators.scan import Running, running, since_mark
 
 
 def running_count(df: DataFrame, keys: list[str], order: list[str], bucket: Column, name: str = "running_count") -> DataFrame:
@@ -51,13 +51,9 @@ def rows_since_breach(
     df: DataFrame, keys: list[str], order: list[str], bucket: Column, breach: Column, name: str = "rows_since"
 ) -> DataFrame:
     """Breach rows only, each with the number of non-breach rows since the previous breach (or the start)."""
-    staged = df.withColumn("__breach", breach)
-    quiet = running(staged, keys, order, bucket, [Running("__quiet", "count", F.when(~F.col("__breach"), F.lit(1)))])
-    hits = quiet.filter(F.col("__breach"))
-    prior = running(hits, keys, order, bucket, [Running("__prev", "last", F.col("__quiet"), inclusive=False)])
-    return prior.withColumn(name, (F.col("__quiet") - F.coalesce(F.col("__prev"), F.lit(0))).cast("long")).drop(
-        "__breach", "__quiet", "__prev"
-    )
+    counted = since_mark(df.withColumn("__breach", breach), keys, order, bucket, F.col("__breach"),
+                         {name: F.when(F.col("__breach"), 0).otherwise(1).cast("long")})
+    return counted.filter("__breach").drop("__breach")
 
 
 def count_blocks(
@@ -96,31 +92,19 @@ def speed_alerts(
 
 def speed_alerts_reset(
     df: DataFrame, order: list[str], bucket: Column, value: str,
-    limit: float = 65.0, over: str = "EXCEEDED", within: str = "IN LIMIT",
+    limit: float = 65.0, over: str = "EXCEEDED", within: str = "IN LIMIT", opening: tuple[int, float] = (0, 0.0),
 ) -> DataFrame:
     """As :func:`speed_alerts` over one global sequence, but each breach closes the running state and the
     breaching reading starts the next segment.
 
-    Segment m(x) counts breaches up to and including x. A non-breach row's prior readings are the earlier rows
-    of its own segment; a breach's are the whole segment it closes (m - 1). Sums stay per segment, so no
-    global prefix sum is subtracted and no precision is lost on long sequences.
+    ``opening`` is the count and sum of the segment that an earlier batch left open.
     """
     v = F.col(value)
-    staged = df.withColumn("__breach", v >= F.lit(limit))
-    seg = running(staged, [], order, bucket, [Running("__m", "count", F.when(F.col("__breach"), F.lit(1)))])
-    inside = running(
-        seg, ["__m"], order, bucket,
-        [Running("__ic", "count", v, inclusive=False), Running("__is", "sum", v, inclusive=False)],
-    )
-    totals = seg.groupBy("__m").agg(F.count(v).alias("__tc"), F.sum(v).alias("__ts"))
-    totals = totals.select((F.col("__m") + 1).alias("__next"), "__tc", "__ts")
-    joined = inside.join(totals, inside["__m"] == totals["__next"], "left")
-    count = F.when(F.col("__breach"), F.coalesce(F.col("__tc"), F.lit(0))).otherwise(F.col("__ic"))
-    total = F.when(F.col("__breach"), F.col("__ts")).otherwise(F.col("__is"))
-    return joined.withColumns(
+    out = since_mark(df, [], order, bucket, v >= F.lit(limit), {"prior_count": F.when(v.isNotNull(), 1).cast("long"), "__sum": v.cast("double")},
+                     {"prior_count": opening[0], "__sum": opening[1]})
+    return out.withColumns(
         {
-            "status": F.when(F.col("__breach"), F.lit(over)).otherwise(F.lit(within)),
-            "prior_count": count.cast("long"),
-            "prior_avg": F.when(count > 0, total / count),
+            "status": F.when(v >= F.lit(limit), F.lit(over)).otherwise(F.lit(within)),
+            "prior_avg": F.when(F.col("prior_count") > 0, F.col("__sum") / F.col("prior_count")),
         }
-    ).drop("__breach", "__m", "__ic", "__is", "__next", "__tc", "__ts")
+    ).drop("__sum")

@@ -140,3 +140,37 @@ def running(
     )
     drop = [b, "__ob", *vals, *inside, *[f"__k{j}" for j in range(len(keys))], *[f"__c{i}" for i in range(len(specs))]]
     return out.drop(*drop)
+
+
+def since_mark(df: DataFrame, keys: list[str], order: list[str], bucket: Column, mark: Column, sums: dict[str, Column],
+               opening: dict[str, float] | None = None) -> DataFrame:
+    """Add sums over the earlier rows back to the last marked one, which counts too, or back to the key's first row.
+
+    ``sums`` maps each new column to the numbers that it adds up; without any it is 0. ``opening`` gives what was summed
+    before the first row, for a sequence that goes on from an earlier batch. Only sums since the last mark are ever added, so
+    no precision is lost on long sequences. As in :func:`running`, a task holds one bucket of one key.
+    """
+    b, opening = "__bucket", opening or {}
+    part = [*keys, b]
+    rows = Window.partitionBy(*part).orderBy(*order)
+    stretch = Window.partitionBy(*part, "__marks").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    inside = df.withColumns({b: bucket, "__mark": F.coalesce(mark, F.lit(False)).cast("int")})
+    inside = inside.withColumns({f"__v_{n}": F.coalesce(v, F.lit(0)) for n, v in sums.items()})
+    inside = inside.withColumn("__marks", F.sum("__mark").over(rows.rowsBetween(Window.unboundedPreceding, 0)))
+    inside = inside.withColumns({f"__s_{n}": F.sum(f"__v_{n}").over(stretch) for n in sums})
+
+    # what each bucket leaves open, added up since the last bucket with a mark
+    position = F.struct(*order)
+    ends = inside.groupBy(*part).agg(F.max("__marks").alias("__any"), *[F.max_by(f"__s_{n}", position).alias(f"__e_{n}") for n in sums])
+    buckets = Window.partitionBy(*keys).orderBy(b)
+    before = buckets.rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.withColumn("__run", F.count(F.when(F.col("__any") > 0, 1)).over(buckets))
+    open_run = Window.partitionBy(*keys, "__run").orderBy(b).rowsBetween(Window.unboundedPreceding, 0)
+    ends = ends.withColumns({f"__o_{n}": F.sum(f"__e_{n}").over(open_run) + F.when(F.col("__run") == 0, F.lit(opening.get(n, 0))).otherwise(0) for n in sums})
+    carried = ends.select(*[F.col(k).alias(f"__k_{k}") for k in keys], F.col(b).alias("__ob"),
+                          *[F.coalesce(F.last(f"__o_{n}").over(before), F.lit(opening.get(n, 0))).alias(f"__c_{n}") for n in sums])
+
+    same = [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in keys] + [F.col(b).eqNullSafe(F.col("__ob"))]
+    inside = inside.withColumns({"__open": F.col("__marks") - F.col("__mark") == 0, **{f"__p_{n}": F.coalesce(F.lag(f"__s_{n}").over(rows), F.lit(0)) for n in sums}})
+    joined = inside.join(carried, on=same, how="left")
+    return joined.select(*df.columns, *[(F.col(f"__p_{n}") + F.when(F.col("__open"), F.col(f"__c_{n}")).otherwise(0)).alias(n) for n in sums])

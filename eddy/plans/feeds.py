@@ -102,8 +102,7 @@ def page_view_session_max(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = feed(spark, tables_dir, "pageviews").select("line_id", "arrived_at", "value")
     parsed = parse_delimited(lines, " ", [Field("user", 1), Field("page", 2), Field("view", 3, "decimal")], 3, 3, count_empty=True)
     out = gap_sessions(
-        records(parsed), ["user", "page"], "arrived_at", "line_id", 10, joins_at_gap=True,
-        aggs=[F.max("view").alias("max_value")],
+        records(parsed), ["user", "page"], "arrived_at", 10, joins_at_gap=True, aggs={"max_value": ("max", F.col("view"))},
     )
     return out.select("user", "page", "session_start", "session_end", "max_value")
 

@@ -154,7 +154,7 @@ FROM w GROUP BY ALL
 def brand_session_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings per car per session; a gap of 5 s or more starts a new session."""
     r = readings(spark, tables_dir).select("reading_id", "car", "event_ts")
-    out = gap_sessions(r, ["car"], "event_ts", "reading_id", 5, joins_at_gap=False, aggs=[F.count(F.lit(1)).alias("n")])
+    out = gap_sessions(r, ["car"], "event_ts", 5, joins_at_gap=False, aggs={"n": ("count", F.lit(1))})
     return out.select("car", "session_start", "session_end", "n")
 
 

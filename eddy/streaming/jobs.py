@@ -24,6 +24,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from eddy.operators.parse import records
+from eddy.operators.running import speed_alerts_reset
+from eddy.operators.scan import id_bucket
 from eddy.sources.tables import as_instants
 
 
@@ -123,47 +125,31 @@ def start_running_totals(lines: DataFrame, sink: str, checkpoint: str, every: st
 
 # ---- speed alerts with reset ---------------------------------------------------------------------------------
 
-def _alerts_reset_fn(limit: float, over: str, within: str):
-    def fold(keys, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        count, total = (int(state.get[0]), float(state.get[1])) if state.exists else (0, 0.0)
-        frame = pd.concat(list(batches), ignore_index=True).sort_values("reading_id").reset_index(drop=True)
-        status, prior_count, prior_avg = [], [], []
-        for speed in frame["speed"].to_numpy():
-            prior_count.append(count)
-            prior_avg.append(total / count if count else None)
-            if speed >= limit:
-                status.append(over)
-                count, total = 1, float(speed)
-            else:
-                status.append(within)
-                count, total = count + 1, total + float(speed)
-        state.update((count, total))
-        yield pd.DataFrame({"reading_id": frame["reading_id"].astype("int64"), "speed": frame["speed"].astype("float64"),
-                            "status": status, "prior_count": pd.Series(prior_count, dtype="int64"),
-                            "prior_avg": pd.Series(prior_avg, dtype="float64")})
-
-    return fold
-
-
-def speed_alerts_reset_stream(readings: DataFrame, limit: float = 65.0, over: str = "EXCEEDED",
-                              within: str = "IN LIMIT") -> DataFrame:
-    """Reset-on-breach speed alerts over one global sequence (state: count and sum of the open segment).
+def start_speed_alerts_reset(readings: DataFrame, sink: str, checkpoint: str, every: str = "1 second", limit: float = 65.0,
+                             over: str = "EXCEEDED", within: str = "IN LIMIT") -> StreamingQuery:
+    """Reset-on-breach alerts from a stream of de-duplicated readings into Parquet, checkpointed every ``every``.
 
-    The sequence has no key, so the state lives in one group and the fold runs in one task per micro-batch;
-    the batch operator :func:`eddy.operators.running.speed_alerts_reset` is the parallel form.
+    The sequence has no key, so each micro-batch runs the parallel batch operator, and only the count and sum of the segment
+    it leaves open go on to the next, in one row beside the checkpoint. Both writes replace the batch's own folder, so a
+    replayed batch overwrites, never doubles.
     """
-    keyed = readings.filter(F.col("speed").isNotNull()).select(F.lit(0).alias("__all"), "reading_id", "speed")
-    schema = "reading_id long, speed double, status string, prior_count long, prior_avg double"
-    return keyed.groupBy("__all").applyInPandasWithState(
-        _alerts_reset_fn(limit, over, within), schema, "count long, total double", "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def start_speed_alerts_reset(readings: DataFrame, sink: str, checkpoint: str, every: str = "1 second") -> StreamingQuery:
-    """Reset-on-breach alerts from a stream of de-duplicated readings into Parquet, checkpointed every ``every``."""
-    out = speed_alerts_reset_stream(readings)
-    return (out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(processingTime=every).start())
+    segments = f"{checkpoint}/open_segment"
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        opening = tuple(spark.read.parquet(f"{segments}/batch={batch_id - 1}").first()) if batch_id else (0, 0.0)
+        rows = batch.filter(F.col("speed").isNotNull()).select("reading_id", "speed")
+        alerts = speed_alerts_reset(rows, ["reading_id"], id_bucket("reading_id"), "speed", limit, over, within, opening)
+        alerts.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        last = (spark.read.schema(alerts.schema).parquet(f"{sink}/batch={batch_id}")
+                .agg(F.max_by(F.struct("speed", "prior_count", "prior_avg"), "reading_id")).first()[0])
+        if last and last.speed >= limit:
+            opening = (1, last.speed)
+        elif last:
+            opening = (last.prior_count + 1, (last.prior_avg or 0.0) * last.prior_count + last.speed)
+        spark.createDataFrame([opening], "count long, total double").write.mode("overwrite").parquet(f"{segments}/batch={batch_id}")
+
+    return readings.writeStream.foreachBatch(alert).option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
 
 
 # ---- tick ingest ---------------------------------------------------------------------------------------------

@@ -76,9 +76,9 @@ def test_page_view_sessions_join_at_exact_gap(spark):
 
     rows = [(1, "u", "p", "2024-01-01 00:00:00", 1.0), (2, "u", "p", "2024-01-01 00:00:10", 5.0), (3, "u", "p", "2024-01-01 00:00:21", 2.0)]
     df = spark.createDataFrame(rows, "line_id long, user string, page string, t string, view double").withColumn("arrived_at", F.to_timestamp("t"))
-    joined = gap_sessions(df, ["user", "page"], "arrived_at", "line_id", 10, True, [F.max("view").alias("m")]).collect()
+    joined = gap_sessions(df, ["user", "page"], "arrived_at", 10, True, {"m": ("max", F.col("view"))}).collect()
     assert sorted((r.m,) for r in joined) == [(2.0,), (5.0,)]
-    apart = gap_sessions(df, ["user", "page"], "arrived_at", "line_id", 10, False, [F.count(F.lit(1)).alias("n")]).collect()
+    apart = gap_sessions(df, ["user", "page"], "arrived_at", 10, False, {"n": ("count", F.lit(1))}).collect()
     assert sorted(r.n for r in apart) == [1, 1, 1]
 
 

@@ -102,7 +102,7 @@ def _brute_patterns(rows, start_above=1450.0, mean_above=1440.0, within=5 * 86_4
     for ticker, rs in by.items():
         rs.sort(key=lambda r: (r["event_ms"], r["record_id"]))
         tags = [set(r["tags"] or []) for r in rs]
-        q = [("momentum" in t) and r["closing_price"] is not None and r["closing_price"] > start_above for r, t in zip(rs, tags)]
+        q = [("momentum" in t) and "something more" not in t and r["closing_price"] is not None and r["closing_price"] > start_above for r, t in zip(rs, tags)]
         qi = [i for i in range(len(rs)) if q[i]]
         for a in range(len(qi)):
             for b in range(a, len(qi)):
