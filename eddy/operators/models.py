@@ -33,7 +33,10 @@ def baseline_pipeline() -> Pipeline:
     return Pipeline(stages=[cast, LogisticRegression(featuresCol="features", labelCol="label", maxIter=50)])
 
 
-def full_pipeline() -> Pipeline:
+PENALTIES = (0.03, 0.01)
+
+
+def full_pipeline(penalty: float) -> Pipeline:
     """Logistic regression on four numeric features (missing values imputed) and five one-hot categories.
 
     Unseen, null and empty categories each map to a category of their own.
@@ -45,10 +48,23 @@ def full_pipeline() -> Pipeline:
     assemble = VectorAssembler(inputCols=[f"{c}_i" for c in FULL_NUMERIC] + [f"{c}_v" for c in FULL_CATEGORIES],
                                outputCol="features")
     # Lasso penalty: with few training rows most one-hot columns are noise, and L1 drops them.
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.03, elasticNetParam=1.0)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=penalty, elasticNetParam=1.0)
     return Pipeline(stages=[imputer, index, onehot, assemble, lr])
 
 
+def best_penalty(earlier: DataFrame, later: DataFrame) -> float:
+    """The penalty whose model of ``earlier`` rows ranks ``later`` rows best; of equal ones the strongest."""
+    *features, regression = full_pipeline(PENALTIES[0]).getStages()
+    prepared = Pipeline(stages=features).fit(earlier)
+    earlier, later = (prepared.transform(rows).select("features", "label").persist() for rows in (earlier, later))
+    try:
+        fit = lambda penalty: regression.fit(earlier, {regression.regParam: penalty, regression.maxIter: 30})
+        return max(PENALTIES, key=lambda penalty: roc_auc(fit(penalty).transform(later)))
+    finally:
+        earlier.unpersist()
+        later.unpersist()
+
+
 EMPTY_CATEGORY = "(empty)"
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from eddy.operators import models as ML
 from eddy.plans import web_analytics as WA
 
+# The last training months, on which the penalty of the full model is chosen; the months of evaluation have no part in it.
+CHOICE_START, BEFORE_CHOICE = "20170301", "20170228"
 BASELINE = "baseline"
 FULL = "full"
 
@@ -22,12 +24,17 @@ def _full_rows(spark: SparkSession, tables_dir: str, start: str, end: str, sep:
     return ML.prepare(WA.feature_rows(spark, tables_dir, start, end, sep), ML.FULL_NUMERIC, ML.FULL_CATEGORIES)
 
 
+def _penalty(spark: SparkSession, tables_dir: str) -> float:
+    start, end = WA.TRAIN_RANGE
+    return ML.best_penalty(_full_rows(spark, tables_dir, start, BEFORE_CHOICE), _full_rows(spark, tables_dir, CHOICE_START, end))
+
+
 def _train(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     start, end = WA.TRAIN_RANGE
     rows = _baseline_rows(spark, tables_dir, start, end) if name == BASELINE else _full_rows(spark, tables_dir, start, end)
     rows = rows.persist()
     try:
-        pipeline = ML.baseline_pipeline() if name == BASELINE else ML.full_pipeline()
+        pipeline = ML.baseline_pipeline() if name == BASELINE else ML.full_pipeline(_penalty(spark, tables_dir))
         model = pipeline.fit(rows)
         ML.save_model(spark, model, name, tables_dir)
         n = rows.count()

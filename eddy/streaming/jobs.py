@@ -27,6 +27,7 @@ from eddy.operators.parse import records
 from eddy.operators.running import speed_alerts_reset
 from eddy.operators.scan import id_bucket
 from eddy.sources.tables import as_instants
+from eddy.streaming import batches
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
@@ -87,9 +88,9 @@ def run_until_idle(query: StreamingQuery, idle_seconds: float = 30.0, poll_secon
 # ---- running totals per key ----------------------------------------------------------------------------------
 
 def _running_total_fn(key: str, order: str, value: str, out: str):
-    def fold(keys, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def fold(keys, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         total = int(state.get[0]) if state.exists else 0
-        frame = pd.concat(list(batches), ignore_index=True).sort_values(order)
+        frame = pd.concat(list(frames), ignore_index=True).sort_values(order)
         sums = frame[value].astype("int64").cumsum() + total
         state.update((int(sums.iloc[-1]),))
         yield pd.DataFrame({order: frame[order].astype("int64"), key: frame[key], value: frame[value].astype("int32"),
@@ -199,22 +200,31 @@ def start_tweet_fanout(records_stream: DataFrame, index_dir: str, topic_dir: str
     """Read the tweets topic once per micro-batch and feed two sinks: index documents and hashtag records.
 
     Both writes replace the batch's own folder (``batch=<id>``), so a replayed batch overwrites, never doubles.
-    Redelivered copies are dropped however late they come; the checkpoint holds the ids seen so far.
+    Redelivered copies are dropped however late they come. The ids seen so far are a table beside the checkpoint, split by
+    date, and a batch reads only those of its own dates.
     """
     from eddy.plans.social import hashtag_rows, index_documents, posts
 
+    spark = records_stream.sparkSession
+    seen = f"{checkpoint}/seen_posts"
+    batches.create(spark, seen, "msg_id long")
+
     def fan(batch: DataFrame, batch_id: int) -> None:
-        p = posts(batch).persist()
+        # records without a time share one date
+        dated = batch.withColumn(batches.DATE, F.coalesce(F.to_date("ingest_ts"), F.to_date(F.lit("1970-01-01")))).persist()
+        fresh = batches.unseen(dated, batches.read(spark, seen, "msg_id long"), batch_id, ["msg_id"]).persist()
+        p = posts(fresh).persist()
         try:
             index_documents(p).select("document").write.mode("overwrite").text(f"{index_dir}/batch={batch_id}")
             tags = hashtag_rows(p).select(F.lit(hashtag_topic).alias("topic"), F.col("msg_id").cast("string").alias("key"),
                                           F.col("hashtag").alias("value"))
             tags.write.mode("overwrite").parquet(f"{topic_dir}/batch={batch_id}")
+            batches.replace(fresh.select("msg_id", batches.DATE), seen, batch_id)
         finally:
-            p.unpersist()
+            for kept in (p, fresh, dated):
+                kept.unpersist()
 
-    fresh = records_stream.filter(F.col("topic") == topic).dropDuplicates(["msg_id"])
-    return fresh.writeStream.foreachBatch(fan).option("checkpointLocation", checkpoint).start()
+    return records_stream.filter(F.col("topic") == topic).writeStream.foreachBatch(fan).option("checkpointLocation", checkpoint).start()
 
 
 # ---- watched folders and rolling text ------------------------------------------------------------------------

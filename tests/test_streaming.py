@@ -77,12 +77,11 @@ def test_tick_ingest_exactly_once(spark, mid_dir, scratch_dir):
 
 
 def test_tweet_fanout_feeds_both_sinks(spark, mid_dir, scratch_dir):
+    """Posts that come again after a restart reach neither sink twice."""
     raw = spark.read.parquet(f"{mid_dir}/tweet_records.parquet")
-    src = os.path.join(scratch_dir, "src")
-    raw.coalesce(1).write.parquet(src)
+    parts = _two_files(raw, "msg_id", os.path.join(scratch_dir, "src"), overlap=200)
     index_dir, topic_dir = os.path.join(scratch_dir, "index"), os.path.join(scratch_dir, "topic")
-    q = S.start_tweet_fanout(S.file_stream(spark, src, raw.schema), index_dir, topic_dir, os.path.join(scratch_dir, "ck"))
-    S.run_available(q)
+    _run_twice(spark, None, parts, raw.schema, lambda s, c: S.start_tweet_fanout(s, index_dir, topic_dir, c), scratch_dir)
     docs = sorted(r.value for r in spark.read.text(index_dir).collect())
     assert docs == sorted(r.document for r in social.tweet_text_fanout(spark, mid_dir).collect())
     tags = sorted(r.value for r in spark.read.parquet(topic_dir).collect())
