@@ -11,7 +11,7 @@ import time
 import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.session import stable_dir
+from eddy.session import run_dir, stable_dir
 
 LABEL = "will_buy_on_return_visit"
 BASELINE_NUMERIC = ["bounces", "time_on_site"]
@@ -58,13 +58,23 @@ def best_penalty(earlier: DataFrame, later: DataFrame) -> float:
     prepared = Pipeline(stages=features).fit(earlier)
     earlier, later = (prepared.transform(rows).select("features", "label").persist() for rows in (earlier, later))
     try:
-        fit = lambda penalty: regression.fit(earlier, {regression.regParam: penalty, regression.maxIter: 30})
+        fit = lambda penalty: read_back(regression.fit(earlier, {regression.regParam: penalty, regression.maxIter: 30}), later.sparkSession)
         return max(PENALTIES, key=lambda penalty: roc_auc(fit(penalty).transform(later)))
     finally:
         earlier.unpersist()
         later.unpersist()
 
 
+def read_back(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
+    """The model without its training summary.
+
+    The summary holds the session, which cannot be sent to tasks once any query of the session has used an Observation.
+    """
+    path = run_dir(spark, "tried-models")
+    model.save(path)
+    return LogisticRegressionModel.load(path)
+
+
 EMPTY_CATEGORY = "(empty)"
 
 

@@ -35,8 +35,8 @@ def _train(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     rows = rows.persist()
     try:
         pipeline = ML.baseline_pipeline() if name == BASELINE else ML.full_pipeline(_penalty(spark, tables_dir))
-        model = pipeline.fit(rows)
-        ML.save_model(spark, model, name, tables_dir)
+        # read back, as a freshly fitted model holds the session and can't always be sent to tasks
+        model = PipelineModel.load(ML.save_model(spark, pipeline.fit(rows), name, tables_dir))
         n = rows.count()
         auc = ML.roc_auc(model.transform(rows))
     finally:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from eddy.operators import models as ML
@@ -38,6 +39,12 @@ def test_models_report_what_they_predict(spark, mid_dir):
     assert labels == sorted(labels, reverse=True)
 
 
+def test_models_train_in_a_session_that_has_observed_a_query(spark, mid_dir):
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("n")).collect()
+    for train in (buyer_models.train_baseline_buyer_model, buyer_models.train_full_buyer_model):
+        assert 0.5 <= train(spark, mid_dir).first().train_roc_auc <= 1
+
+
 def test_quality_bands(spark):
     """Each bound belongs to the band below it."""
     aucs = [(0.95, "good"), (0.9, "fair"), (0.85, "fair"), (0.8, "not great"), (0.7, "poor"), (0.5, "poor")]
