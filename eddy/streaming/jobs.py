@@ -211,7 +211,8 @@ def start_tweet_fanout(records_stream: DataFrame, index_dir: str, topic_dir: str
 
     def fan(batch: DataFrame, batch_id: int) -> None:
         # records without a time share one date
-        dated = batch.withColumn(batches.DATE, F.coalesce(F.to_date("ingest_ts"), F.to_date(F.lit("1970-01-01")))).persist()
+        day = F.to_date("ingest_ts" if "ingest_ts" in batch.columns else F.lit(None))
+        dated = batch.withColumn(batches.DATE, F.coalesce(day, F.to_date(F.lit("1970-01-01")))).persist()
         fresh = batches.unseen(dated, batches.read(spark, seen, "msg_id long"), batch_id, ["msg_id"]).persist()
         p = posts(fresh).persist()
         try:
