@@ -98,13 +98,42 @@ class SumOfSquares:
             at += 1
 
 
+#: Words of letters that are encoded as one text.
+SIDE_BY_SIDE = 200
+#: Marks that a tokenizer may split from the letter or digit before them.
+MARKED = r"([0-9A-Za-z])([.,;:!?])"
+
+
 @cache
-def _word_table(tokenizer: str) -> ChunkTable:
+def _word_table(tokenizer: str) -> tuple[ChunkTable, bool]:
+    """The tokenizer's table of words, and whether it always splits marks from the letters and digits before them."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_str(tokenizer)
-    return ChunkTable(lambda words: [x.ids for x in library.encode_batch_fast(words, add_special_tokens=False)])
+    suffix = getattr(library.model, "end_of_word_suffix", None)
+    last = np.zeros(max(library.get_vocab().values(), default=0) + 1, bool)
+    last[[i for word, i in library.get_vocab().items() if suffix and word.endswith(suffix)]] = True
+
+    def each(words: list[str]) -> list[list[int]]:
+        return [x.ids for x in library.encode_batch_fast(words, add_special_tokens=False)]
+
+    def encode(words: list[str]) -> list[list[int]]:
+        """Ids of each word. Words of letters only are encoded side by side, and told apart by the ids that end a word."""
+        if not suffix:
+            return each(words)
+        letters = [w for w in words if w.isalpha()]
+        groups = [letters[i : i + SIDE_BY_SIDE] for i in range(0, len(letters), SIDE_BY_SIDE)]
+        found = []
+        for group, ids in zip(groups, each([" ".join(g) for g in groups]), strict=True):
+            ends = (np.flatnonzero(last[ids]) + 1).tolist()
+            # a word that the tokenizer splits has several ends
+            found += [ids[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)] if len(ends) == len(group) else each(group)
+        plain, rest = iter(found), iter(each([w for w in words if not w.isalpha()]))
+        return [next(plain if w.isalpha() else rest) for w in words]
+
+    splitter = library.pre_tokenizer
+    return ChunkTable(encode), splitter is not None and len(splitter.pre_tokenize_str("a.b,0;c:d!e?")) == 12
 
 
 _PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -124,7 +153,7 @@ def packed(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc
     kind = docs.schema[id_col].dataType
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer, table = SumOfSquares(window), _word_table(tokenizer)
+        packer, (table, splits_marks) = SumOfSquares(window), _word_table(tokenizer)
         sequence = TaskContext.get().partitionId() << 33
         arrow_type = None
 
@@ -142,10 +171,14 @@ def packed(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], names)
 
         for batch in batches:
+            # Arrow keeps the pages of what it has freed, here and in earlier tasks of the same worker
+            pa.default_memory_pool().release_unused()
             arrow_type = batch.column(0).type
             keys = iter(batch.column(0).to_pylist())
             for texts in portions(batch.column(1)):
                 full = []
+                if splits_marks:  # "word" and "word," then share a row of the table
+                    texts = pc.replace_substring_regex(texts, MARKED, r"\1 \2")
                 ids, at = table.ids(*split_on_spaces(pc.replace_substring(texts, "\n", " ")))
                 for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
                     full += packer.add(Piece(next(keys), 0, b - a + 1, np.append(ids[a:b], np.int32(end_id))))

@@ -50,6 +50,21 @@ def test_packing_holds_every_id_once(odd_docs, tokenizers_dir):
     assert packing.packed(odd_docs.limit(0), file, end_id=2).count() == 0
 
 
+def test_words_share_their_ids_with_marked_ones(spark, tokenizers_dir):
+    file = os.path.join(tokenizers_dir, "word_bpe_49k.json")
+    library = Tokenizer.from_file(file)
+    with open(file, encoding="utf-8") as f:
+        table, splits_marks = packing._word_table(f.read())
+    assert splits_marks
+    # made up for the test: letters that change when lower-cased or composed, runs of marks, contractions and control strings
+    words = ["Word", "word,", "İstanbul.", "e\u0301te\u0301.", "it's.", "a.'s", 'b."c', "d...", "x1.5,y", "<|endoftext|>.", "a<|endoftext|>,b", "ǅ", "ªº", "한국어.", "\u1100\u1161", "中文", "0;1", "ß!?", "naïve:"]
+    texts = [" ".join(words), *words, " ".join(w + "," for w in words), " ".join(reversed(words))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in packing.packed(docs.coalesce(1), file, end_id=2, window=1 << 20).groupBy("doc_id").agg(
+        F.expr("concat_ws('', transform(sort_array(collect_list(struct(start, hex(ids)))), x -> x.col2))").alias("hex")).select("doc_id", F.unhex("hex").alias("ids")).collect()}
+    assert found == {i: [*library.encode(t, add_special_tokens=False).ids, 2] for i, t in enumerate(texts)}
+
+
 def test_sum_of_squares_takes_the_best_level():
     rng = np.random.default_rng(0)
     packer = packing.SumOfSquares(20)
