@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddy.llm.chunks import bound_batches
+from eddy.llm.chunks import bound_batches, release_unused
 from eddy.llm.components import components
 from eddy.llm.groups import dealt_by, in_pair_blocks, likely_in, pairs_within, smallest_linked, whole_groups
 from eddy.llm.shingles import mixed, shingle_sets
@@ -95,6 +95,7 @@ def _signed(texts: DataFrame, shingle_words: int) -> DataFrame:
                 ],
                 ["id", "n_shingles", "content", "signature", "bands"],
             )
+            release_unused()
 
     return texts.mapInArrow(sign, _SIGNED)
 
@@ -140,6 +141,7 @@ def _confirmed(families: DataFrame, texts: DataFrame, shingle_words: int, simila
                 moved = np.flatnonzero(root != np.arange(len(ids)))
                 if len(moved):
                     yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[root[moved]])], ["a", "b"])
+        release_unused()
 
     members = in_pair_blocks(families.select(F.col("node"), F.col("component").alias("family")), "family", "node", BLOCK_ROWS)
     met = likely_in(texts, "id", families, "node").join(members, F.col("id") == F.col("node")).select("family", "id", "text")

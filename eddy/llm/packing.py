@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -21,10 +22,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddy.llm.chunks import ChunkTable, bound_batches, portions, split_on_spaces
+from eddy.llm.chunks import ChunkTable, bound_batches, portions, release_unused, split_on_spaces
 
 #: Open windows that a task holds in memory, with their ids.
 MOST_OPEN = 2048
+#: Windows whose pieces leave a task together.
+WRITTEN_AT_ONCE = 64
 
 
 class Piece(NamedTuple):
@@ -61,6 +64,8 @@ class SumOfSquares:
         while len(piece.ids) >= self.window:
             head, piece = piece.cut(self.window)
             yield [head]
+            # a slice would keep the whole document in memory for as long as its window is open
+            piece = piece._replace(ids=piece.ids.copy()) if len(piece.ids) < self.window else piece
         size = len(piece.ids)
         if size:
             level = self.level_for(size)
@@ -112,8 +117,10 @@ def _word_table(tokenizer: str) -> tuple[ChunkTable, bool]:
 
     library = Tokenizer.from_str(tokenizer)
     suffix = getattr(library.model, "end_of_word_suffix", None)
-    last = np.zeros(max(library.get_vocab().values(), default=0) + 1, bool)
-    last[[i for word, i in library.get_vocab().items() if suffix and word.endswith(suffix)]] = True
+    vocabulary = library.get_vocab()
+    last = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+    last[[i for word, i in vocabulary.items() if suffix and word.endswith(suffix)]] = True
+    del vocabulary
 
     def each(words: list[str]) -> list[list[int]]:
         return [x.ids for x in library.encode_batch_fast(words, add_special_tokens=False)]
@@ -157,7 +164,7 @@ def packed(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc
         sequence = TaskContext.get().partitionId() << 33
         arrow_type = None
 
-        def rows(windows: list[list[Piece]]) -> pa.RecordBatch:
+        def rows(windows: Iterable[list[Piece]]) -> pa.RecordBatch:
             nonlocal sequence
             out = []
             for pieces in windows:
@@ -170,21 +177,21 @@ def packed(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc
             names = [id_col, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], names)
 
-        for batch in batches:
-            # Arrow keeps the pages of what it has freed, here and in earlier tasks of the same worker
-            pa.default_memory_pool().release_unused()
-            arrow_type = batch.column(0).type
-            keys = iter(batch.column(0).to_pylist())
-            for texts in portions(batch.column(1)):
-                full = []
-                if splits_marks:  # "word" and "word," then share a row of the table
-                    texts = pc.replace_substring_regex(texts, MARKED, r"\1 \2")
-                ids, at = table.ids(*split_on_spaces(pc.replace_substring(texts, "\n", " ")))
-                for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
-                    full += packer.add(Piece(next(keys), 0, b - a + 1, np.append(ids[a:b], np.int32(end_id))))
-                if full:
-                    yield rows(full)
-        if rest := list(packer.settle()):
-            yield rows(rest)
+        def complete() -> Iterator[list[Piece]]:
+            nonlocal arrow_type
+            for batch in batches:
+                arrow_type = batch.column(0).type
+                keys = iter(batch.column(0).to_pylist())
+                for texts in portions(batch.column(1)):
+                    release_unused()
+                    if splits_marks:  # "word" and "word," then share a row of the table
+                        texts = pc.replace_substring_regex(texts, MARKED, r"\1 \2")
+                    ids, at = table.ids(*split_on_spaces(pc.replace_substring(texts, "\n", " ")))
+                    for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
+                        yield from packer.add(Piece(next(keys), 0, b - a + 1, np.append(ids[a:b], np.int32(end_id))))
+            release_unused()
+            yield from packer.settle()
+
+        yield from map(rows, batched(complete(), WRITTEN_AT_ONCE))
 
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(pack, f"`{id_col}` {kind.simpleString()}, {_PIECES}")

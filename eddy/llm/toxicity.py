@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eddy.llm.chunks import bound_batches
+from eddy.llm.chunks import bound_batches, release_unused
 from eddy.session import stored
 
 #: Labelled texts that the classes are learned from, drawn by a hash of their ids.
@@ -63,6 +63,7 @@ class ToxicityModel:
                 each = np.array([cached[w] for w in words])[coded.indices.to_numpy()] if words else np.zeros(0)
                 ends = np.cumsum(part.value_lengths().to_numpy())
                 most += [np.sort(x)[-TELLING_WORDS:].sum() / TELLING_WORDS for x in np.split(each, ends[:-1])]
+            release_unused()
             return pa.array(most, pa.float64())
 
         return differ(words_of(F.col(text) if isinstance(text, str) else text))

@@ -7,13 +7,14 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from eddy.llm import minhash, packing, private, sentencepieces, sharding
+from eddy.llm import chunks, minhash, packing, private, sentencepieces, sharding
 
 
 def test_sentencepiece_equals_library(odd_docs, tokenizers_dir):
@@ -65,6 +66,32 @@ def test_words_share_their_ids_with_marked_ones(spark, tokenizers_dir):
     assert found == {i: [*library.encode(t, add_special_tokens=False).ids, 2] for i, t in enumerate(texts)}
 
 
+def test_open_windows_hold_only_their_own_ids():
+    packer = packing.SumOfSquares(20)
+    for doc in range(50):
+        list(packer.add(packing.Piece(doc, 0, 10_003, np.zeros(10_003, np.int32))))
+    held = [p.ids if p.ids.base is None else p.ids.base for level in packer.open.values() for pieces in level for p in pieces]
+    assert held and max(ids.nbytes for ids in held) <= 20 * 4
+
+
+def test_a_full_table_keeps_the_chunks_that_come_again(monkeypatch):
+    monkeypatch.setattr(chunks, "TABLE_CHARS", 10_000)
+    encoded = []
+
+    def encode(words):
+        encoded.extend(words)
+        return [[len(w), *w.encode()] for w in words]
+
+    table = chunks.ChunkTable(encode)
+    for n in range(50):
+        words = ["again", *(f"once{n}-{i}" for i in range(40)), "again", ""]
+        ids, at = table.ids(pa.array(words), np.array([0, 3, len(words)]))
+        assert at.tolist() == [0, sum(len(w) + 1 for w in words[:3]), len(ids)]
+        assert ids.tolist() == [x for w in words for x in (len(w), *w.encode())]
+    assert encoded.count("again") == 1 and len(table._chunks) < 200
+    table.ids(pa.array([f"{i}" for i in range(1000)]), np.array([0, 1000]))  # more than it holds at once
+
+
 def test_sum_of_squares_takes_the_best_level():
     rng = np.random.default_rng(0)
     packer = packing.SumOfSquares(20)
