Read a first batch of ticks once for minute bars

Symptom: tick_minute_bars decoded and cached every column of each batch, went over that cache for the batch's dates, and then again to drop copies.
Evidence: With 2.4 million ticks, the scan into the cache was one of the three costliest stages, though the table of earlier ids was empty and venue and arrival time are never used.
Fix: The stream reads only the five columns that bars need. Dates are looked up, and the batch is cached for that, only if other batches have written ids to compare with.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 743 -> 500 s, shuffle 2.64 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 1.76 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 268 -> 239 MB; at 6 GB of input CPU 2198 -> 1484 s, shuffle 13.10 -> 11.60 GB, spill 0.00 -> 0.00 GB, read 22.20 -> 9.93 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 671 -> 503 s, shuffle 2.52 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 1.75 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 268 -> 239 MB.

@@ -36,8 +36,10 @@ def replace(rows: DataFrame, path: str, batch_id: int) -> None:
 def unseen(batch: DataFrame, known: DataFrame, batch_id: int, keys: list[str]) -> DataFrame:
     """Rows of a batch whose keys no other batch has written to ``known``, each once.
 
-    Rows with equal keys must be copies, as they are then of one date.
+    Rows with equal keys must be copies, as they are then of one date. The batch's dates are only looked up if other batches
+    have written something; it is read twice then.
     """
-    dates = dates_of(batch)
-    before = known.filter(F.col(DATE).isin(dates) & (F.col(BATCH) != batch_id)).select(DATE, *keys)
-    return batch.dropDuplicates(keys).join(before, [DATE, *keys], "left_anti")
+    once, before = batch.dropDuplicates(keys), known.filter(F.col(BATCH) != batch_id)
+    if before.isEmpty():
+        return once
+    return once.join(before.filter(F.col(DATE).isin(dates_of(batch))).select(DATE, *keys), [DATE, *keys], "left_anti")

@@ -42,7 +42,9 @@ def start_minute_bars(ticks: DataFrame, folder: str, checkpoint: str, every: str
     batches.create(spark, f"{folder}/ids", "tick_id long")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn(batches.DATE, F.to_date(F.timestamp_millis("event_ms"))).persist()
+        batch = batch.withColumn(batches.DATE, F.to_date(F.timestamp_millis("event_ms")))
+        if batch_id:  # the first one finds no earlier ticks, and is read once
+            batch.persist()
         new = batches.unseen(batch, batches.read(spark, f"{folder}/ids", "tick_id long"), batch_id, ["tick_id"]).persist()
         try:
             batches.replace(partial_bars(new).withColumn(batches.DATE, F.to_date("bar_start")), f"{folder}/bars", batch_id)
@@ -51,7 +53,8 @@ def start_minute_bars(ticks: DataFrame, folder: str, checkpoint: str, every: str
             new.unpersist()
             batch.unpersist()
 
-    return ticks.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
+    used = ticks.select("tick_id", "ticker", "event_ms", "price", "size")
+    return used.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
 
 
 def minute_bars(spark, folder: str) -> DataFrame:

@@ -40,6 +40,30 @@ def test_a_replayed_batch_replaces_its_own_rows(spark, scratch_dir):
     assert sorted((r.id, r.batch) for r in batches.read(spark, f"{scratch_dir}/t", "id long").collect()) == [(0, 0), (1, 0), (2, 0), (3, 1)]
 
 
+def test_bars_read_only_what_they_use_and_once(spark, scratch_dir):
+    """Also of ticks without id, time, ticker, price or size, and of one that comes twice."""
+    ticks = [(1, "A", 1_000, 2.0, 3, "x"), (1, "A", 1_000, 2.0, 3, "x"), (None, "A", 2_000, 5.0, 1, "x"), (None, "A", 2_000, 5.0, 1, "x"), (4, None, 3_000, 7.0, None, "x"), (5, "A", None, 9.0, 2, "x"), (6, "A", 4_000, None, 2, "x")]
+    spark.createDataFrame(ticks, "tick_id long, ticker string, event_ms long, price double, size long, venue string").coalesce(1).write.parquet(f"{scratch_dir}/in")
+    stream = spark.readStream.schema(spark.read.parquet(f"{scratch_dir}/in").schema).parquet(f"{scratch_dir}/in")
+    query = run_available(bars.start_minute_bars(stream, f"{scratch_dir}/out", f"{scratch_dir}/ck"))
+    found = {(r.bar_start and r.bar_start.minute, r.ticker, r.open, r.close, r.volume, r.n_ticks) for r in bars.minute_bars(spark, f"{scratch_dir}/out").collect()}
+    assert found == {(0, "A", 2.0, 5.0, 4, 2), (0, None, 7.0, 7.0, None, 1), (None, "A", 9.0, 9.0, 2, 1)}
+    assert "venue" not in query._jsq.explainInternal(False).split("ReadSchema")[1]
+
+
+def test_keys_are_only_compared_with_those_of_other_batches(spark, scratch_dir):
+    from eddy.streaming import batches
+
+    batches.create(spark, f"{scratch_dir}/t", "id long")
+    rows = spark.createDataFrame([(1,), (1,), (None,), (None,)], "id long").withColumn(batches.DATE, F.lit("2024-01-01").cast("date"))
+    new = lambda batch_id: batches.unseen(rows, batches.read(spark, f"{scratch_dir}/t", "id long"), batch_id, ["id"])
+    for batch_id, joined, ids in ((0, False, {1, None}), (0, False, {1, None}), (1, True, {None})):
+        found = new(batch_id)
+        assert ("Join" in found._jdf.queryExecution().optimizedPlan().toString()) == joined
+        assert {r.id for r in found.collect()} == ids and found.count() == len(ids)
+        batches.replace(found, f"{scratch_dir}/t", batch_id)
+
+
 def test_a_late_limit_corrects_the_report(spark, scratch_dir):
     at = lambda day, hour: dt.datetime(2024, 5, day, hour)
     readings = [(1, "A", "p", 80.0, at(6, 1)), (2, "A", "p", 95.0, at(6, 1)), (3, "A", "p", 80.0, at(7, 5)), (4, "A", "p", None, at(7, 5)), (5, "B", "p", 91.5, at(8, 1)), (1, "A", "p", 80.0, at(6, 1))]
