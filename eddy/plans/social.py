Parse each post once when its hashtags are published

Symptom: tweet_hashtags_to_topic parsed the JSON of every post five times, in the batch and again in the stream, and the stream cached records that it used once.
Evidence: The plan had moved the filter for posts below the parsing and repeated the parsing in each of its conditions. The two stages with these filters took most of the CPU time.
Fix: The text of a post comes from a generator over the parsed value, which no filter can be moved below. The stream reads only the columns it uses, caches only ids and texts of posts, and caches a batch only if earlier ones may hold copies.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 375 -> 314 s, shuffle 0.36 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 1.57 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 1067 -> 736 s, shuffle 2.15 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 19.54 -> 9.76 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 403 -> 336 s, shuffle 0.36 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 1.57 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -35,10 +35,14 @@ def records(spark: SparkSession, tables_dir: str, topic: str | None = None, topi
 
 
 def posts(records_df: DataFrame) -> DataFrame:
-    """Records whose value is a post, with its text."""
-    v = P.parsed(F.col("value"))
-    staged = records_df.withColumn("__v", v)
-    return staged.filter(P.is_post(F.col("__v"))).withColumn("text", P.string_at(F.col("__v"), "$.text")).drop("__v")
+    """Records whose value is a post, with its text.
+
+    Texts come as the rows of a list of one or none. Spark would move a filter before the parsing, and parse each value anew
+    for every condition.
+    """
+    v = F.col("__v")
+    text = F.when(P.is_post(v), P.string_at(v, "$.text"))
+    return records_df.withColumn("__v", P.parsed(F.col("value"))).withColumn("text", F.explode(F.array_compact(F.array(text)))).drop("__v")
 
 
 def hashtag_rows(post_df: DataFrame) -> DataFrame:

@@ -212,9 +212,11 @@ def start_tweet_fanout(records_stream: DataFrame, index_dir: str, topic_dir: str
     def fan(batch: DataFrame, batch_id: int) -> None:
         # records without a time share one date
         day = F.to_date("ingest_ts" if "ingest_ts" in batch.columns else F.lit(None))
-        dated = batch.withColumn(batches.DATE, F.coalesce(day, F.to_date(F.lit("1970-01-01")))).persist()
+        dated = batch.withColumn(batches.DATE, F.coalesce(day, F.to_date(F.lit("1970-01-01"))))
+        if batch_id:  # the first one finds no earlier posts, and is read once
+            dated.persist()
         fresh = batches.unseen(dated, batches.read(spark, seen, "msg_id long"), batch_id, ["msg_id"]).persist()
-        p = posts(fresh).persist()
+        p = posts(fresh).select("msg_id", "text").persist()
         try:
             index_documents(p).select("document").write.mode("overwrite").text(f"{index_dir}/batch={batch_id}")
             tags = hashtag_rows(p).select(F.lit(hashtag_topic).alias("topic"), F.col("msg_id").cast("string").alias("key"),
@@ -225,7 +227,9 @@ def start_tweet_fanout(records_stream: DataFrame, index_dir: str, topic_dir: str
             for kept in (p, fresh, dated):
                 kept.unpersist()
 
-    return records_stream.filter(F.col("topic") == topic).writeStream.foreachBatch(fan).option("checkpointLocation", checkpoint).start()
+    used = [c for c in ("msg_id", "ingest_ts", "value") if c in records_stream.columns]
+    read = records_stream.filter(F.col("topic") == topic).select(used)
+    return read.writeStream.foreachBatch(fan).option("checkpointLocation", checkpoint).start()
 
 
 # ---- watched folders and rolling text ------------------------------------------------------------------------

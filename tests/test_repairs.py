@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from eddy.operators.parse import Field, parse_delimited
+from eddy.plans import social
 from eddy.sources import cells
 from eddy.streaming import jobs
 
@@ -38,6 +39,17 @@ def test_a_copy_in_a_later_batch_is_not_written_again(spark, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/tags").count() == 1
 
 
+def test_posts_are_parsed_once(spark):
+    values = [
+        '{"text": "a #b", "user": {"id": 1}}', '{"text": "", "user": null}', '{"text": "no user"}', '{"text": 5, "user": 1}', '{"text": null, "user": 1}',
+        '{"user": 1}', '["text", "user"]', '"text"', '{"text": "cut off", "user": 1', "", None, '{"text": "a #b", "user": {"id": 1}}',
+    ]  # made up for the test
+    found = social.posts(spark.createDataFrame([(i if i else None, "random-tweets", v) for i, v in enumerate(values)], RECORD))
+    assert found.columns == ["msg_id", "topic", "value", "text"]
+    assert sorted((r.msg_id or 0, r.value, r.text) for r in found.collect()) == [(0, values[0], "a #b"), (1, values[1], ""), (11, values[11], "a #b")]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
 def test_an_unreadable_tick_table_stops_the_ingest(spark, scratch_dir):
     batch = spark.createDataFrame([(1, "d")], "tick_id long, day string")
     jobs._append_new(batch, f"{scratch_dir}/t", "tick_id", "day")
