Weigh distinct words together when scoring toxicity

Symptom: op6_toxicity spent more than half of its CPU time in Python, where each new word was cut into strings and these were looked up one by one.
Evidence: In a profile of scoring 8,000 texts, 10 of 13 seconds went into weighing words. The table of known words was emptied 15 times, so common words were weighed again and again.
Fix: The strings of a part's distinct words are cut and looked up together with Arrow's own functions. No table of words is kept between parts. Words of more than 40 letters are still weighed one by one, so their cost grows only with their length.
Effect: at 0.6 GB of input CPU 657 -> 568 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 139 -> 139 MB; at 6 GB of input CPU 4734 -> 3054 s, shuffle 1.02 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 18.15 -> 18.15 GB, longest task 80 -> 36 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 395 -> 325 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,13 +28,45 @@ LABELLED_ROWS = 20_000
 #: Characters of a string with its context, what class counts lose, the shared distribution's weight, and its discount.
 ORDER, DISCOUNT, SHARED, BACKOFF = 5, 2.5, 20.0, 0.75
 TELLING_WORDS = 3
-_CACHED_WORDS, _TEXTS_AT_ONCE = 50_000, 500
+_TEXTS_AT_ONCE, _WORDS_AT_ONCE = 500, 30_000
+#: Letters up to which words are weighed together.
+_SHORT = 40
 
 
 def words_of(text: Column) -> Column:
     return F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+")
 
 
+class WordWeights:
+    """What the strings of a word weigh together, each being a character with up to four before it; unknown ones weigh nothing."""
+
+    def __init__(self, weights: dict[str, float]) -> None:
+        self._weights = weights
+        self._strings = pa.array(list(weights), pa.string())
+        self._each = np.array([*weights.values(), 0.0])
+
+    def of(self, words: pa.Array) -> np.ndarray:
+        parts = [self._of_some(words.slice(at, _WORDS_AT_ONCE)) for at in range(0, len(words), _WORDS_AT_ONCE)]
+        return np.concatenate([np.zeros(0), *parts])
+
+    def _of_some(self, words: pa.Array) -> np.ndarray:
+        marked = pc.binary_join_element_wise(" ", words.cast(pa.string()), " ", "")
+        letters = pc.utf8_length(words).to_numpy()
+        short = np.where(letters <= _SHORT, letters, 0)
+        # strings that end at the same place are cut from all words that are long enough
+        ends = range(2, short.max() + 3)
+        rows = [np.flatnonzero(short + 2 >= end) for end in ends]
+        strings = [pc.utf8_slice_codeunits(marked.take(pa.array(r)), max(0, end - ORDER), end) for r, end in zip(rows, ends, strict=True)]
+        found = pc.index_in(pa.concat_arrays(strings), value_set=self._strings).fill_null(len(self._strings)).to_numpy()
+        sums = np.bincount(np.concatenate(rows), self._each[found], len(words))
+        for row in np.flatnonzero(letters > _SHORT):
+            sums[row] = self._of_one(marked[int(row)].as_py())
+        return sums
+
+    def _of_one(self, marked: str) -> float:
+        return sum(self._weights.get(marked[max(0, end - ORDER) : end], 0.0) for end in range(2, len(marked) + 1))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Log-likelihood differences of character strings, and the curve from a text's mean difference to a probability."""
@@ -44,23 +77,15 @@ class ToxicityModel:
 
     def difference(self, text: Column | str) -> Column:
         """The mean log-likelihood difference of a text's most telling words; 0 for a text without words."""
-        weights, cached = self.weights, {}
-
-        def weigh(word: str) -> float:
-            marked = f" {word} "
-            return sum(weights.get(marked[max(0, i - ORDER) : i], 0.0) for i in range(2, len(marked) + 1)) if word else 0.0
+        weights = WordWeights(self.weights)
 
         @F.arrow_udf("double")
         def differ(texts: pa.Array) -> pa.Array:
             most = []
             for at in range(0, len(texts), _TEXTS_AT_ONCE):
                 part = texts.slice(at, _TEXTS_AT_ONCE)
-                coded = part.flatten().dictionary_encode()
-                if len(cached) > _CACHED_WORDS:
-                    cached.clear()
-                words = coded.dictionary.to_pylist()
-                cached.update((w, weigh(w)) for w in words if w not in cached)
-                each = np.array([cached[w] for w in words])[coded.indices.to_numpy()] if words else np.zeros(0)
+                words = part.flatten().dictionary_encode()
+                each = weights.of(words.dictionary)[words.indices.to_numpy()]
                 ends = np.cumsum(part.value_lengths().to_numpy())
                 most += [np.sort(x)[-TELLING_WORDS:].sum() / TELLING_WORDS for x in np.split(each, ends[:-1])]
             release_unused()

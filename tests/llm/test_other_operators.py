@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import gzip
+import random
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -157,6 +159,20 @@ def test_chat_examples_read_back(spark):
     assert chat.examples(spark.createDataFrame([], "conv_id long, turn int, role string, text string")).count() == 0
 
 
+def test_words_are_weighed_together(monkeypatch):
+    """Each word weighs what its strings do, also if it is empty, long, or of letters beyond the basic plane."""
+    draw = random.Random(5)
+    words = ["", "a", "b", "\U0001d4b3\U0001d4b3a", "\u4e2d\u6587", *("".join(draw.choices("ab\u00e9\u4e2d\U0001d4b3", k=n)) for n in (2, 3, 4, 5, 6, 38, 39, 40, 41, 42, 300) for _ in range(3))]
+    strings = lambda word: [f" {word} "[max(0, end - 5) : end] for end in range(2, len(word) + 3)] if word else []
+    weights = {s: draw.uniform(-3, 3) for word in words for s in strings(word) if draw.random() < 0.7}
+    monkeypatch.setattr(toxicity, "_WORDS_AT_ONCE", 7)
+    for kind in (pa.string(), pa.large_string()):
+        found = toxicity.WordWeights(weights).of(pa.array(words, kind))
+        assert np.allclose(found, [sum(weights.get(s, 0.0) for s in strings(word)) for word in words], rtol=0, atol=1e-12)
+    assert not toxicity.WordWeights({}).of(pa.array(words)).any()
+    assert len(toxicity.WordWeights(weights).of(pa.array([], pa.string()))) == 0
+
+
 def test_toxicity_on_held_out_texts(spark):
     # invented words; the insults all begin with "grob"
     rng = np.random.default_rng(6)
